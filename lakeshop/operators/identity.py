@@ -128,15 +128,29 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     raise StitchingDidNotConverge(f"identity stitching did not converge within {max_rounds} rounds")
 
 
+def all_records(users: DataFrame, docs: DataFrame) -> DataFrame:
+    """Every account and every marketplace document as (source, record_id)."""
+    u = users.select(F.lit("users").alias("source"), F.col("user_id").cast("string").alias("record_id"))
+    m = docs.select(F.lit("market").alias("source"), F.col("mp_order_id").alias("record_id")).distinct()
+    return u.unionByName(m)
+
+
 def record_components(
-    identifiers: DataFrame, max_holders: int = MAX_HOLDERS, max_rounds: int = MAX_ROUNDS
+    identifiers: DataFrame,
+    records: DataFrame | None = None,
+    max_holders: int = MAX_HOLDERS,
+    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Component of every record: source, record_id, component_id, component_size.
 
     Records sharing a linking identifier, directly or through a chain, form
     one component; a record without a linking identifier is alone.
+    `records` lists every record (those without any identifier included);
+    by default the records holding an identifier.
     """
-    records = identifiers.select("source", "record_id").distinct().withColumn("node", record_label())
+    if records is None:
+        records = identifiers.select("source", "record_id").distinct()
+    records = records.select("source", "record_id").withColumn("node", record_label())
     links = linking_identifiers(identifiers, max_holders).select(
         record_label().alias("node"), F.concat_ws(":", "identifier_type", "identifier_value").alias("group")
     )
@@ -166,7 +180,7 @@ def identity_graph(
     kept identifier is its own customer, keyed by its source key.
     """
     ids = extract_identifiers(users, docs, include_name_address=False, country_code=country_code)
-    comps = record_components(ids, max_holders, max_rounds)
+    comps = record_components(ids, all_records(users, docs), max_holders, max_rounds)
     kept = linking_identifiers(ids, max_holders)
     kept_comp = kept.join(comps.select("source", "record_id", "component_id"), ["source", "record_id"])
     best = kept_comp.groupBy("component_id").agg(
@@ -326,7 +340,7 @@ def assign_master_ids(
     by_known = known.groupBy("source", "record_id").agg(
         F.min(F.struct("trust_rank", "master_user_id")).alias("_k")
     ).select("source", "record_id", F.col("_k.master_user_id").alias("_known"), F.col("_k.trust_rank").alias("_known_rank"))
-    comps = record_components(records, max_holders, max_rounds)
+    comps = record_components(records, None, max_holders, max_rounds)
     comp_master = (
         comps.join(by_known, ["source", "record_id"])
         .groupBy("component_id")

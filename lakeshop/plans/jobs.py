@@ -193,7 +193,8 @@ def identifier_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of accounts and buyers sharing identifiers."""
     users, docs = _read(spark, data_dir, "shop_users", "market_orders")
-    return I.record_components(I.extract_identifiers(users, docs, include_name_address=False))
+    ids = I.extract_identifiers(users, docs, include_name_address=False)
+    return I.record_components(ids, I.all_records(users, docs))
 
 
 def silver_identity_graph(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
