@@ -42,9 +42,12 @@ def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_source(spark, data_dir, n) for n in names]
 
 
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_source(spark, data_dir, "event_feed", spread=True)
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    (feed,) = _read(spark, data_dir, "event_feed")
-    return valid_events(feed)
+    return valid_events(_feed(spark, data_dir))
 
 
 # ----------------------------------------------------------------- orders
@@ -324,8 +327,7 @@ def late_event_report(spark: SparkSession, data_dir: str, max_delay: _dt.timedel
 
 def malformed_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable clickstream records with the reason."""
-    (feed,) = _read(spark, data_dir, "event_feed")
-    return C.quarantine(feed)
+    return C.quarantine(_feed(spark, data_dir))
 
 
 def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:

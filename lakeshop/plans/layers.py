@@ -27,7 +27,7 @@ from lakeshop.sources.sinks import write_partitioned
 DEFAULT_SALT = "lakeshop"
 
 BRONZE_SOURCES = {
-    # table: (source, high-water column or None for a full copy)
+    # source table: its high-water column, or None for a full copy
     "shop_users": "last_updated_at",
     "shop_orders": "last_updated_at",
     "order_lines": None,
@@ -60,7 +60,9 @@ def _latest_raw(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct("ingestion_timestamp", *[c for c in cols if c.endswith("_at")])).alias("_r")).select(*keys, "_r.*")
 
 
-def build_silver(spark: SparkSession, bronze: str, out: str, salt: str = DEFAULT_SALT) -> None:
+def build_silver(
+    spark: SparkSession, bronze: str, out: str, salt: str = DEFAULT_SALT, erase_requests: DataFrame | None = None
+) -> None:
     """Clean, resolve identity, unify and merge the whole raw layer into the conformed layer.
 
     Past erase requests are reapplied to the users first, so replaying the
@@ -70,13 +72,9 @@ def build_silver(spark: SparkSession, bronze: str, out: str, salt: str = DEFAULT
     raw_orders = _latest_raw(spark.read.parquet(f"{bronze}/shop_orders"), ["order_id"]).drop("ingestion_timestamp")
     raw_docs = spark.read.parquet(f"{bronze}/market_orders").drop("ingestion_timestamp").distinct()
     raw_lines = spark.read.parquet(f"{bronze}/order_lines").drop("ingestion_timestamp")
-    requests_path = f"{bronze}/erasure_requests"
     users = raw_users
-    try:
-        requests = spark.read.parquet(requests_path)
-        users = G.erase_users(raw_users, requests).drop("erased")
-    except Exception:  # no erase request has been landed yet
-        pass
+    if erase_requests is not None:
+        users = G.erase_users(raw_users, erase_requests).drop("erased")
     graph, masters = I.identity_graph(users, raw_docs, salt)
     graph.write.mode("overwrite").parquet(f"{out}/identity_graph")
     I.users_cleansed(users, masters).write.mode("overwrite").parquet(f"{out}/users_cleansed")
@@ -105,7 +103,7 @@ def build_gold(spark: SparkSession, data_dir: str, silver: str, out: str, salt:
         unified, orders, dim_users, spark.read.parquet(f"{out}/dim_products"), spark.read.parquet(f"{out}/dim_stores"), run_time
     )
     write_partitioned(facts, f"{out}/fact_orders", "order_timestamp", "month", by=["source_channel"], part_col="order_month", mode="overwrite")
-    events = valid_events(read_source(spark, data_dir, "event_feed"))
+    events = valid_events(read_source(spark, data_dir, "event_feed", spread=True))
     ST.build_fact_events(events, user_masters).write.mode("overwrite").parquet(f"{out}/fact_events")
     scored = R.score_orders(R.risk_features(orders, users, events))
     R.user_risk_scores(scored).write.mode("overwrite").parquet(f"{out}/user_risk_scores")
@@ -126,8 +124,8 @@ def silver_layer_run(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SAL
     """Replay the raw layer into the conformed layer; returns the unified orders."""
     root = scratch_path(spark, "layers")
     build_bronze(spark, data_dir, f"{root}/bronze")
-    read_source(spark, data_dir, "erasure_requests").write.mode("append").parquet(f"{root}/bronze/erasure_requests")
-    build_silver(spark, f"{root}/bronze", f"{root}/silver", salt)
+    requests = read_source(spark, data_dir, "erasure_requests")
+    build_silver(spark, f"{root}/bronze", f"{root}/silver", salt, requests)
     return spark.read.parquet(f"{root}/silver/orders_unified").drop("order_date")
 
 
@@ -135,6 +133,6 @@ def gold_layer_run(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT)
     """Build the reporting layer from conformed data; returns the order fact."""
     root = scratch_path(spark, "layers")
     build_bronze(spark, data_dir, f"{root}/bronze")
-    build_silver(spark, f"{root}/bronze", f"{root}/silver", salt)
+    build_silver(spark, f"{root}/bronze", f"{root}/silver", salt, read_source(spark, data_dir, "erasure_requests"))
     build_gold(spark, data_dir, f"{root}/silver", f"{root}/gold", salt)
     return spark.read.parquet(f"{root}/gold/fact_orders").drop("order_month")

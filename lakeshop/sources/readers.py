@@ -21,9 +21,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one source table stored as Parquet under `data_dir`, with its declared schema."""
-    return spark.read.schema(SOURCES[name]).parquet(table_path(data_dir, name))
+def read_source(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one source table stored as Parquet under `data_dir`, with its declared schema.
+
+    `spread` is for tables whose rows are expensive to process (JSON
+    payloads): see `spread_small`.
+    """
+    df = spark.read.schema(SOURCES[name]).parquet(table_path(data_dir, name))
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one file with one row group is read by a single task;
+    a round-robin repartition lets every core parse it.  A large table
+    already has at least that many splits and is returned untouched, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_jdbc(
