@@ -104,6 +104,12 @@ def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.order_value_quantiles(O.orders_with_customer_email(orders, docs, users))
 
 
+def channel_overlap_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers buying on more than one channel in a month."""
+    orders, docs, users = _read(spark, data_dir, "shop_orders", "market_orders", "shop_users")
+    return S.channel_overlap_monthly(O.orders_with_customer_email(orders, docs, users))
+
+
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per account across channels."""
     users, orders, docs = _read(spark, data_dir, "shop_users", "shop_orders", "market_orders")
