@@ -205,3 +205,14 @@ def unify_orders(
         capture_raw_payload(docs).alias("raw_payload"),
     )
     return rel.unionByName(doc)
+
+
+def attach_order_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders at line grain: each distinct line with its order's columns.
+
+    Orders without lines keep one row with NULL line columns.  The line
+    amount replaces the order total at this grain.
+    """
+    distinct_lines = lines.select("item_id", "order_id", "product_id", "quantity", "price").distinct()
+    j = orders.join(distinct_lines, "order_id", "left")
+    return j.withColumn("line_amount", (F.col("quantity") * F.col("price")).cast("decimal(28,2)"))
