@@ -179,8 +179,11 @@ def identity_graph(
     maps every record (source, record_id) to its master; a record with no
     kept identifier is its own customer, keyed by its source key.
     """
-    ids = extract_identifiers(users, docs, include_name_address=False, country_code=country_code)
-    comps = record_components(ids, all_records(users, docs), max_holders, max_rounds)
+    ensure_checkpoint_dir(users.sparkSession)
+    # The identifiers feed the holder counts, the stitching and the graph;
+    # they are computed once and read back from the shared checkpoint folder.
+    ids = extract_identifiers(users, docs, include_name_address=False, country_code=country_code).checkpoint()
+    comps = record_components(ids, all_records(users, docs), max_holders, max_rounds).checkpoint()
     kept = linking_identifiers(ids, max_holders)
     kept_comp = kept.join(comps.select("source", "record_id", "component_id"), ["source", "record_id"])
     best = kept_comp.groupBy("component_id").agg(
@@ -333,6 +336,8 @@ def assign_master_ids(
     identifier, or from its source key when it has none.  Existing masters
     never change; `method` says which step decided.
     """
+    ensure_checkpoint_dir(records.sparkSession)
+    records = records.checkpoint()
     recs = records.select("source", "record_id").distinct()
     known = records.join(
         graph.select("identifier_type", "identifier_value", "master_user_id"), ["identifier_type", "identifier_value"]
@@ -340,7 +345,7 @@ def assign_master_ids(
     by_known = known.groupBy("source", "record_id").agg(
         F.min(F.struct("trust_rank", "master_user_id")).alias("_k")
     ).select("source", "record_id", F.col("_k.master_user_id").alias("_known"), F.col("_k.trust_rank").alias("_known_rank"))
-    comps = record_components(records, None, max_holders, max_rounds)
+    comps = record_components(records, None, max_holders, max_rounds).checkpoint()
     comp_master = (
         comps.join(by_known, ["source", "record_id"])
         .groupBy("component_id")

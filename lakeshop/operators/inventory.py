@@ -126,8 +126,11 @@ def store_loss_outliers(shrinkage: DataFrame, threshold: float = 2.0) -> DataFra
 
 def stock_state_on(snapshots: DataFrame, day: _dt.date | str) -> DataFrame:
     """Per pair, the latest non-NULL count within one UTC day."""
-    d = F.lit(day).cast("date")
-    on_day = snapshots.where((F.to_date("snapshot_time") == d) & F.col("stock_qty").isNotNull())
+    start = F.lit(day).cast("date").cast("timestamp")
+    # A half-open time range (not a date function) so the scan can skip row groups.
+    on_day = snapshots.where(
+        (F.col("snapshot_time") >= start) & (F.col("snapshot_time") < start + F.expr("INTERVAL 1 DAY")) & F.col("stock_qty").isNotNull()
+    )
     return on_day.groupBy(*PAIR).agg(F.max_by("stock_qty", "snapshot_time").alias("qty"))
 
 

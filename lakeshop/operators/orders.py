@@ -133,7 +133,9 @@ def line_summary(lines: DataFrame) -> DataFrame:
     `product_id` is the order's product when all its distinct lines name one
     product, NULL otherwise.  Exact copies of a line count once.
     """
-    distinct_lines = lines.select("item_id", "order_id", "product_id", "quantity", "price").distinct()
+    # Hash-partitioning by order_id once serves both the de-duplication and
+    # the per-order aggregate (and a later join on order_id).
+    distinct_lines = lines.select("item_id", "order_id", "product_id", "quantity", "price").repartition("order_id").distinct()
     return distinct_lines.groupBy("order_id").agg(
         F.sum("quantity").cast("int").alias("quantity"),
         F.when(F.count_distinct("product_id") == 1, F.first("product_id", ignorenulls=True)).alias("product_id"),

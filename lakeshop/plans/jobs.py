@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshop.functions.events import valid_events
+from lakeshop.functions.keys import assert_unique
 from lakeshop.operators import bronze as B
 from lakeshop.operators import clickstream as C
 from lakeshop.operators import documents as D
@@ -275,19 +276,19 @@ def _user_masters(users: DataFrame, docs: DataFrame, salt: str) -> DataFrame:
 def gold_dim_users(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Type-2 user dimension."""
     users, changes, docs = _read(spark, data_dir, "shop_users", "user_changes", "market_orders")
-    return U.scd2_versions(users, changes, _user_masters(users, docs, salt))
+    return assert_unique(U.scd2_versions(users, changes, _user_masters(users, docs, salt)), ["user_key"], "user dimension")
 
 
 def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product dimension with the unknown member."""
     (products,) = _read(spark, data_dir, "shop_products")
-    return ST.build_dim_products(products)
+    return assert_unique(ST.build_dim_products(products), ["product_key"], "product dimension")
 
 
 def gold_dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store dimension with the unknown member."""
     (stores,) = _read(spark, data_dir, "shop_stores")
-    return ST.build_dim_stores(stores)
+    return assert_unique(ST.build_dim_stores(stores), ["store_key"], "store dimension")
 
 
 def gold_dim_date(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshop.functions.events import valid_events
+from lakeshop.functions.keys import assert_unique
 from lakeshop.operators import bronze as B
 from lakeshop.operators import governance as G
 from lakeshop.operators import identity as I
@@ -95,6 +96,9 @@ def build_gold(spark: SparkSession, data_dir: str, silver: str, out: str, salt:
     write_partitioned(dim_users, f"{out}/dim_users", "last_updated", "month", part_col="last_updated_month", mode="overwrite")
     dim_products = ST.build_dim_products(read_source(spark, data_dir, "shop_products"))
     dim_stores = ST.build_dim_stores(read_source(spark, data_dir, "shop_stores"))
+    assert_unique(spark.read.parquet(f"{out}/dim_users"), ["user_key"], "user dimension")
+    assert_unique(dim_products, ["product_key"], "product dimension")
+    assert_unique(dim_stores, ["store_key"], "store dimension")
     dim_products.write.mode("overwrite").parquet(f"{out}/dim_products")
     dim_stores.write.mode("overwrite").parquet(f"{out}/dim_stores")
     unified = spark.read.parquet(f"{silver}/orders_unified").drop("order_date")
