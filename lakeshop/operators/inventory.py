@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshop.functions.text import channel_of_source
+from lakeshop.operators.orders import distinct_lines
 
 PAIR = ["store_id", "product_id"]
 
@@ -41,9 +42,8 @@ def stock_movements(snapshots: DataFrame) -> DataFrame:
 
 def pos_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Units sold per distinct POS line: store_id, product_id, sold_at, quantity (NULL as 0)."""
-    distinct_lines = lines.select("item_id", "order_id", "product_id", "quantity", "price").distinct()
     pos = orders.where(channel_of_source("source") == "pos").select("order_id", "store_id", F.col("created_at").alias("sold_at"))
-    return distinct_lines.join(pos, "order_id").select(
+    return distinct_lines(lines).join(pos, "order_id").select(
         "store_id", "product_id", "sold_at", F.coalesce(F.col("quantity"), F.lit(0)).alias("quantity")
     )
 

@@ -127,16 +127,26 @@ def orders_with_customer_email(orders: DataFrame, docs: DataFrame, users: DataFr
     return rel.unionByName(conform_documents(latest_documents(docs, keep)))
 
 
+LINE_COLUMNS = ["item_id", "order_id", "product_id", "quantity", "price"]
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Order lines with exact copies removed, hash-partitioned by order_id.
+
+    Partitioning by order_id (a subset of the de-duplication key) serves the
+    de-duplication, a later per-order aggregate and a join on order_id with
+    a single shuffle.
+    """
+    return lines.select(*LINE_COLUMNS).repartition("order_id").distinct()
+
+
 def line_summary(lines: DataFrame) -> DataFrame:
     """Per order: `quantity`, the sum of non-NULL quantities over distinct lines, and its single product.
 
     `product_id` is the order's product when all its distinct lines name one
     product, NULL otherwise.  Exact copies of a line count once.
     """
-    # Hash-partitioning by order_id once serves both the de-duplication and
-    # the per-order aggregate (and a later join on order_id).
-    distinct_lines = lines.select("item_id", "order_id", "product_id", "quantity", "price").repartition("order_id").distinct()
-    return distinct_lines.groupBy("order_id").agg(
+    return distinct_lines(lines).groupBy("order_id").agg(
         F.sum("quantity").cast("int").alias("quantity"),
         F.when(F.count_distinct("product_id") == 1, F.first("product_id", ignorenulls=True)).alias("product_id"),
     )
@@ -215,6 +225,5 @@ def attach_order_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
     Orders without lines keep one row with NULL line columns.  The line
     amount replaces the order total at this grain.
     """
-    distinct_lines = lines.select("item_id", "order_id", "product_id", "quantity", "price").distinct()
-    j = orders.join(distinct_lines, "order_id", "left")
+    j = orders.join(distinct_lines(lines), "order_id", "left")
     return j.withColumn("line_amount", (F.col("quantity") * F.col("price")).cast("decimal(28,2)"))

@@ -81,7 +81,7 @@ def conformed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct order lines whose order does not exist."""
     lines, orders = _read(spark, data_dir, "order_lines", "shop_orders")
-    return lines.distinct().join(orders.select("order_id"), "order_id", "left_anti").select(*lines.columns)
+    return O.distinct_lines(lines).join(orders.select("order_id"), "order_id", "left_anti").select(*lines.columns)
 
 
 def silver_orders_unified(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
