@@ -107,3 +107,41 @@ def test_cleansed_users_take_latest_non_null_values(spark, sf001):
         for r in jobs.silver_users_cleansed(spark, sf001).collect()
     }
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_subject_export_gathers_every_source(spark, request, which):
+    import json
+
+    d = request.getfixturevalue(which)
+    users = brute.table(d, "shop_users")
+    emails = {u["user_id"]: brute.clean_email(u["email"]) for u in users}
+    targets = set()
+    for r in brute.table(d, "erasure_requests"):
+        if brute.strip(r["request_type"]).lower() != "export":
+            continue
+        if r["user_id"] is not None:
+            if r["user_id"] in emails:
+                targets.add((r["request_id"], r["user_id"]))
+        else:
+            e = brute.clean_email(r["email"])
+            targets |= {(r["request_id"], uid) for uid, ue in emails.items() if e is not None and ue == e}
+    want = set()
+    orders = brute.table(d, "shop_orders")
+    docs = brute.latest_docs(brute.table(d, "market_orders"))
+    events = {r.event_id: r.user_id for r in jobs._events(spark, d).select("event_id", "user_id").collect()}
+    for rid, uid in targets:
+        want.add((rid, uid, "shop_users", str(uid)))
+        want |= {(rid, uid, "shop_orders", str(o["order_id"])) for o in orders if o["user_id"] == uid}
+        if emails[uid] is not None:
+            want |= {(rid, uid, "market_orders", k) for k, doc in docs.items() if brute.clean_email(doc["user_email"]) == emails[uid]}
+        want |= {(rid, uid, "event_feed", e) for e, u in events.items() if u == uid}
+    got = jobs.subject_data_export(spark, d).collect()
+    assert {(r.request_id, r.user_id, r.source_table, r.record_key) for r in got} == want
+    by_id = {u["user_id"]: u for u in users}
+    for r in got:
+        rec = json.loads(r.record)
+        if r.source_table == "shop_users":
+            src = by_id[r.user_id]
+            assert rec["email"] == src["email"] and rec["user_id"] == src["user_id"]
+            assert dt.datetime.fromisoformat(rec["created_at"]) == src["created_at"]
