@@ -2,9 +2,9 @@
 
 Counts are daily snapshots per (store_id, product_id).  Receipts and POS
 sales are assigned to the counting interval (previous count, count] that
-contains them by sorting them together with the counts of their pair, a
-single pass per pair instead of a range join between every sale and every
-interval.
+contains them through a per-pair day calendar of counts: an equi-join and an
+aggregate, not a range join between every sale and every interval, and no
+window over a pair's sales.
 """
 
 from __future__ import annotations
@@ -48,6 +48,28 @@ def pos_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def assign_to_count_interval(counts: DataFrame, moves: DataFrame) -> DataFrame:
+    """Tag each movement with `period_end`, the first count of its pair at or after it.
+
+    A per-pair calendar of days (first to last count day) holds each day's
+    count times and the first count of any later day; windows run only over
+    that calendar, whose size is bounded by the number of days.  Movements
+    reach it by an equi-join on (pair, day), so a pair with a huge number of
+    sales is spread over its days and over the join's tasks.  Movements
+    outside the counted span get no interval and are dropped.
+    """
+    days = counts.groupBy(*PAIR, F.to_date("t").alias("day")).agg(F.array_sort(F.collect_list("t")).alias("times"))
+    span = counts.groupBy(*PAIR).agg(F.min(F.to_date("t")).alias("_d0"), F.max(F.to_date("t")).alias("_d1"))
+    calendar = span.select(*PAIR, F.explode(F.sequence("_d0", "_d1")).alias("day")).join(days, [*PAIR, "day"], "left")
+    later = Window.partitionBy(*PAIR).orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    calendar = calendar.withColumn("_next", F.first(F.get(F.col("times"), 0), ignorenulls=True).over(later))
+    tagged = moves.withColumn("day", F.to_date("t")).join(calendar, [*PAIR, "day"])
+    same_day = F.get(F.filter(F.coalesce(F.col("times"), F.array().cast("array<timestamp>")), lambda x: x >= F.col("t")), 0)
+    return tagged.withColumn("period_end", F.coalesce(same_day, F.col("_next"))).where(F.col("period_end").isNotNull()).drop(
+        "day", "times", "_next"
+    )
+
+
 def inventory_shrinkage(
     snapshots: DataFrame, sales: DataFrame, receipts: DataFrame | None = None
 ) -> DataFrame:
@@ -73,13 +95,7 @@ def inventory_shrinkage(
             F.lit(0).cast("bigint").alias("_out"),
         )
         moves = moves.unionByName(rec)
-    timeline = counts.select(*PAIR, "t", F.lit(1).alias("_is_count"), "stock_qty", F.lit(0).cast("bigint").alias("_in"), F.lit(0).cast("bigint").alias("_out")).unionByName(
-        moves.select(*PAIR, "t", F.lit(0).alias("_is_count"), F.lit(None).cast("int").alias("stock_qty"), "_in", "_out")
-    )
-    # At equal times a movement sorts before the count, so it falls in (p, c].
-    following = Window.partitionBy(*PAIR).orderBy("t", "_is_count").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    tagged = timeline.withColumn("period_end", F.first(F.when(F.col("_is_count") == 1, F.col("t")), ignorenulls=True).over(following))
-    flows = tagged.where((F.col("_is_count") == 0) & F.col("period_end").isNotNull()).groupBy(*PAIR, "period_end").agg(
+    flows = assign_to_count_interval(counts, moves).groupBy(*PAIR, "period_end").agg(
         F.sum("_in").alias("receipts"), F.sum("_out").alias("units_sold")
     )
     w = Window.partitionBy(*PAIR).orderBy("t")
