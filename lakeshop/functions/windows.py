@@ -1,17 +1,16 @@
-"""Time-range aggregates and global ranks that stay parallel under skew.
+"""Running sums at probe times and global ranks, kept parallel under skew.
 
-A trailing-window feature ("the user's events in the 10 minutes before
-this order") is a range frame per user.  Partitioning by user alone would
-send a hot account's whole history to one task, so the time line is cut into
-buckets at least as wide as the frame: each target row lives in one bucket,
-and each fact row is copied into the (at most two) buckets whose targets can
-see it.  The frame then runs per (user, bucket).
+A trailing-window count ("the user's events in the 10 minutes before this
+order") is the difference of two running counts, taken at t and at t minus
+the window.  Running sums are linear in the rows, whereas a sliding range
+frame re-evaluates its whole frame per row, which is quadratic in a burst.
+Partitioning by user alone would also send a hot account's whole history to
+one task, so the sums are taken per (user, time bucket) and offset by the
+totals of the user's earlier buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,63 +20,49 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
-def range_aggregate(
-    targets: DataFrame,
-    target_time: str,
-    facts: DataFrame,
-    fact_time: str,
+def cumulative_at(
+    deltas: DataFrame,
+    probes: DataFrame,
     by: list[str],
-    lower_us: int,
-    upper_us: int,
-    aggregate: Callable[[Callable[[str], Column]], Column],
-    bucket_us: int | None = None,
-    finish: Callable[[Column], Column] | None = None,
+    time_col: str,
+    value_col: str,
+    inclusive: bool = True,
+    bucket_us: int = HOUR,
 ) -> DataFrame:
-    """Aggregate the facts whose time lies in [t + lower_us, t + upper_us] of each target.
+    """For each probe row, the sum of `value_col` over the deltas of its `by` group up to its time.
 
-    `targets` keeps all its columns and gains `value`.  `facts` must share the
-    `by` columns.  `aggregate` receives a function mapping a fact column name
-    to that column restricted to fact rows (NULL on target rows) and returns
-    the aggregate to evaluate over the frame, e.g.
-    `lambda f: F.count(f("event_id"))`.  Bounds are inclusive, in
-    microseconds relative to the target's time.  `finish` maps the windowed
-    aggregate to the final value (e.g. `F.size` after `collect_set`).
+    `inclusive` counts deltas at exactly the probe's time (<=); otherwise
+    only earlier ones (<).  Probes keep all their columns and gain `value`.
+    A running sum is incremental (linear), unlike a sliding frame, and it is
+    computed in two levels so a heavy key is spread over its time buckets: a
+    running sum within each (group, bucket), plus the totals of the group's
+    earlier buckets (one row per group and bucket).
     """
-    span = upper_us - lower_us
-    bucket = max(bucket_us or span, span, 1)
-    t_cols = [c for c in targets.columns if c not in by]
-    f_cols = [c for c in facts.columns if c not in by]
-    t_micros = F.unix_micros(F.col(target_time))
-    tagged_targets = targets.select(
+    p_cols = [c for c in probes.columns if c not in by]
+    tie_delta, tie_probe = (0, 1) if inclusive else (1, 0)
+    probe_type = probes.select(F.struct(*p_cols)).schema[0].dataType
+    d = deltas.select(
         *by,
-        F.lit(True).alias("_is_target"),
-        t_micros.alias("_us"),
-        F.floor(t_micros / F.lit(bucket)).alias("_bucket"),
-        F.struct(*t_cols).alias("_t"),
-        F.lit(None).cast(facts.select(F.struct(*f_cols)).schema[0].dataType).alias("_f"),
+        F.unix_micros(F.col(time_col)).alias("_us"),
+        F.col(value_col).cast("long").alias("_v"),
+        F.lit(tie_delta).alias("_tie"),
+        F.lit(None).cast(probe_type).alias("_p"),
     )
-    f_micros = F.unix_micros(F.col(fact_time))
-    first_bucket = F.floor((f_micros - F.lit(upper_us)) / F.lit(bucket))
-    last_bucket = F.floor((f_micros - F.lit(lower_us)) / F.lit(bucket))
-    tagged_facts = facts.select(
+    p = probes.select(
         *by,
-        F.lit(False).alias("_is_target"),
-        f_micros.alias("_us"),
-        F.explode(F.sequence(first_bucket, last_bucket)).alias("_bucket"),
-        F.lit(None).cast(targets.select(F.struct(*t_cols)).schema[0].dataType).alias("_t"),
-        F.struct(*f_cols).alias("_f"),
+        F.unix_micros(F.col(time_col)).alias("_us"),
+        F.lit(0).cast("long").alias("_v"),
+        F.lit(tie_probe).alias("_tie"),
+        F.struct(*p_cols).alias("_p"),
     )
-    both = tagged_targets.unionByName(tagged_facts)
-    frame = Window.partitionBy(*by, "_bucket").orderBy("_us").rangeBetween(lower_us, upper_us)
-
-    def fact_col(name: str) -> Column:
-        return F.when(~F.col("_is_target"), F.col(f"_f.{name}"))
-
-    value = aggregate(fact_col).over(frame)
-    if finish is not None:
-        value = finish(value)
-    out = both.select("_is_target", *by, "_t", value.alias("value"))
-    return out.where("_is_target").select(*by, "_t.*", "value")
+    both = d.unionByName(p).withColumn("_b", F.floor(F.col("_us") / F.lit(bucket_us)))
+    within = Window.partitionBy(*by, "_b").orderBy("_us", "_tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = both.withColumn("_run", F.sum("_v").over(within)).where(F.col("_p").isNotNull())
+    totals = both.groupBy(*by, "_b").agg(F.sum("_v").alias("_bt"))
+    earlier = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_b", F.sum("_bt").over(earlier).alias("_off"))
+    out = running.join(offsets, [*by, "_b"])
+    return out.select(*by, "_p.*", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_run")).alias("value"))
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
