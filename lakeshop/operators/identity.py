@@ -37,6 +37,13 @@ MAX_ROUNDS = 50
 LINK_TYPES = ("loyalty_id", "email", "phone")
 
 
+def docs_schema():
+    """Schema of marketplace documents, for an empty document set."""
+    from lakeshop.sources.schemas import MARKET_ORDERS
+
+    return MARKET_ORDERS
+
+
 class StitchingDidNotConverge(RuntimeError):
     """Connected components needed more rounds than allowed."""
 
@@ -323,6 +330,7 @@ def assign_master_ids(
     max_distance: int = 2,
     max_holders: int = MAX_HOLDERS,
     max_rounds: int = MAX_ROUNDS,
+    batch_records: DataFrame | None = None,
 ) -> DataFrame:
     """Run the whole cascade on a batch of identifier rows.
 
@@ -334,18 +342,20 @@ def assign_master_ids(
     (3) a marketplace buyer left over is matched to an account by name and
     address; (4) what remains gets a master minted from its component's best
     identifier, or from its source key when it has none.  Existing masters
-    never change; `method` says which step decided.
+    never change; `method` says which step decided.  `batch_records`
+    (source, record_id) lists every record of the batch, those without any
+    identifier included.
     """
     ensure_checkpoint_dir(records.sparkSession)
     records = records.checkpoint()
-    recs = records.select("source", "record_id").distinct()
+    recs = (batch_records if batch_records is not None else records).select("source", "record_id").distinct()
     known = records.join(
         graph.select("identifier_type", "identifier_value", "master_user_id"), ["identifier_type", "identifier_value"]
     )
     by_known = known.groupBy("source", "record_id").agg(
         F.min(F.struct("trust_rank", "master_user_id")).alias("_k")
     ).select("source", "record_id", F.col("_k.master_user_id").alias("_known"), F.col("_k.trust_rank").alias("_known_rank"))
-    comps = record_components(records, None, max_holders, max_rounds).checkpoint()
+    comps = record_components(records, recs, max_holders, max_rounds).checkpoint()
     comp_master = (
         comps.join(by_known, ["source", "record_id"])
         .groupBy("component_id")
@@ -381,11 +391,15 @@ def assign_master_ids(
     fuzzy_best = fuzzy.groupBy("_rid").agg(F.min(F.struct("distance", "_cand")).alias("_f")).select(
         F.col("_rid").alias("record_id"), F.lit("market").alias("source"), F.col("_f._cand").alias("_fuzzy_user")
     )
-    account_master = user_masters.where(F.col("identifier_type") == "email")
-    account_emails = users.select(F.col("user_id").alias("_fuzzy_user"), clean_email("email").alias("identifier_value"))
-    fuzzy_master = fuzzy_best.join(account_emails, "_fuzzy_user", "left").join(
-        account_master.select("identifier_value", F.col("master_user_id").alias("_fuzzy")), "identifier_value", "left"
-    ).select("source", "record_id", "_fuzzy")
+    # A matched account's master: that of its most trusted identifier the graph holds.
+    account_ids = extract_identifiers(users, users.sparkSession.createDataFrame([], docs_schema()), include_name_address=False)
+    account_master = (
+        account_ids.join(user_masters, ["identifier_type", "identifier_value"])
+        .groupBy(F.col("record_id").cast("bigint").alias("_fuzzy_user"))
+        .agg(F.min(F.struct("trust_rank", "master_user_id")).alias("_am"))
+        .select("_fuzzy_user", F.col("_am.master_user_id").alias("_fuzzy"))
+    )
+    fuzzy_master = fuzzy_best.join(account_master, "_fuzzy_user", "left").select("source", "record_id", "_fuzzy")
     own_key = F.when(F.col("source") == "users", F.lit("user_id")).otherwise(F.lit("mp_order_id"))
     out = step.join(fuzzy_master, ["source", "record_id"], "left")
     return out.select(

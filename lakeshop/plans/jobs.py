@@ -255,7 +255,7 @@ def assign_master_ids(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SA
     graph = _user_graph(spark, data_dir, salt)
     changed = U.apply_changes(users.limit(0), changes)
     batch = I.extract_identifiers(changed, docs)
-    return I.assign_master_ids(batch, graph, users, salt)
+    return I.assign_master_ids(batch, graph, users, salt, batch_records=I.all_records(changed, docs))
 
 
 def silver_users_cleansed(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:

@@ -150,3 +150,17 @@ def test_graph_refresh_keeps_masters_and_is_idempotent(spark, sf001):
     old = {(r.identifier_type, r.identifier_value): r.master_user_id for r in base.collect()}
     new = {(r[0], r[1]): r[2] for r in a}
     assert all(new[k] == v for k, v in old.items())
+
+
+def test_cascade_gives_every_batch_record_one_master(spark, sf001):
+    from pyspark.sql import functions as F
+
+    out = jobs.assign_master_ids(spark, sf001, salt="k")
+    docs = brute.latest_docs(brute.table(sf001, "market_orders"))
+    assert out.where(F.col("source") == "market").count() == len(docs)
+    assert out.count() == out.select("source", "record_id").distinct().count()
+    graph_masters = {r.master_user_id for r in jobs._user_graph(spark, sf001, "k").collect()}
+    known = [r.master_user_id for r in out.where(F.col("method") == "known").collect()]
+    assert known and all(m in graph_masters for m in known)
+    fuzzy = [r.master_user_id for r in out.where(F.col("method") == "fuzzy").collect()]
+    assert all(m in graph_masters for m in fuzzy)
