@@ -139,3 +139,19 @@ def write_exports(exports: DataFrame, path: str, format: str = "json") -> None:
         writer.option("header", "true").csv(path)
     else:
         writer.json(path)
+
+
+def erased_accounts(users: DataFrame, requests: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
+    """user_id of every account targeted by an erase request made by `as_of`."""
+    return request_targets(requests_of_type(requests, "erase", as_of), users).select("user_id").distinct()
+
+
+def redact_documents(docs: DataFrame, erased_emails: DataFrame) -> DataFrame:
+    """Marketplace documents of erased buyers (by cleaned e-mail) with personal fields redacted; rows kept."""
+    pii = ["user_email", "buyer_name", "shipping_address"]
+    hits = erased_emails.select(F.col("email").alias("_erased_email")).distinct().withColumn("_hit", F.lit(True))
+    j = docs.join(hits, clean_email("user_email") == hits["_erased_email"], "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    return j.select(
+        *[F.when(hit & F.col(c).isNotNull(), F.lit(REDACTED)).otherwise(F.col(c)).alias(c) if c in pii else F.col(c) for c in docs.columns]
+    )

@@ -48,6 +48,15 @@ class StitchingDidNotConverge(RuntimeError):
     """Connected components needed more rounds than allowed."""
 
 
+# Value left by erasure; it identifies nobody and must never link records.
+REDACTED = "REDACTED"
+
+
+def _real(name: str) -> F.Column:
+    """The column, with the erasure placeholder read as missing."""
+    return F.when(F.col(name) != F.lit(REDACTED), F.col(name))
+
+
 def _ident(type_: str, value: F.Column, rank: int) -> F.Column:
     return F.struct(F.lit(type_).alias("identifier_type"), value.alias("identifier_value"), F.lit(rank).alias("trust_rank"))
 
@@ -61,17 +70,18 @@ def extract_identifiers(
     """One row per record and identifier type with a non-empty cleaned value.
 
     Columns: source, record_id, identifier_type, identifier_value,
-    trust_rank, seen_at.  Documents are read at their latest sync.
+    trust_rank, seen_at.  Documents are read at their latest sync.  Values
+    redacted by an erasure are not identifiers.
     """
     user_ids = [
-        _ident("loyalty_id", clean_loyalty_id("loyalty_id"), 1),
-        _ident("email", clean_email("email"), 2),
-        _ident("phone", clean_phone("phone_number", country_code), 3),
+        _ident("loyalty_id", clean_loyalty_id(_real("loyalty_id")), 1),
+        _ident("email", clean_email(_real("email")), 2),
+        _ident("phone", clean_phone(_real("phone_number"), country_code), 3),
     ]
-    doc_ids = [_ident("email", clean_email("user_email"), 4)]
+    doc_ids = [_ident("email", clean_email(_real("user_email")), 4)]
     if include_name_address:
-        user_ids.append(_ident("name_address", name_address_key("name", "address"), 5))
-        doc_ids.append(_ident("name_address", name_address_key("buyer_name", "shipping_address"), 5))
+        user_ids.append(_ident("name_address", name_address_key(_real("name"), _real("address")), 5))
+        doc_ids.append(_ident("name_address", name_address_key(_real("buyer_name"), _real("shipping_address")), 5))
     u = users.select(
         F.lit("users").alias("source"),
         F.col("user_id").cast("string").alias("record_id"),

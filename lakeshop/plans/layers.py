@@ -22,7 +22,8 @@ from lakeshop.operators import risk as R
 from lakeshop.operators import star as ST
 from lakeshop.operators import users as U
 from lakeshop.session import scratch_path
-from lakeshop.sources.readers import read_source
+from lakeshop.functions.text import clean_email
+from lakeshop.sources.readers import read_source, spread_small
 from lakeshop.sources.sinks import write_partitioned
 
 DEFAULT_SALT = "lakeshop"
@@ -36,6 +37,9 @@ BRONZE_SOURCES = {
     "stock_snapshots": "snapshot_time",
     "user_changes": None,
     "event_feed": None,
+    "shop_products": None,
+    "shop_stores": None,
+    "erasure_requests": None,
 }
 
 
@@ -61,21 +65,18 @@ def _latest_raw(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct("ingestion_timestamp", *[c for c in cols if c.endswith("_at")])).alias("_r")).select(*keys, "_r.*")
 
 
-def build_silver(
-    spark: SparkSession, bronze: str, out: str, salt: str = DEFAULT_SALT, erase_requests: DataFrame | None = None
-) -> None:
+def build_silver(spark: SparkSession, bronze: str, out: str, salt: str = DEFAULT_SALT) -> None:
     """Clean, resolve identity, unify and merge the whole raw layer into the conformed layer.
 
-    Past erase requests are reapplied to the users first, so replaying the
-    raw layer never restores erased data.
+    The erase requests landed in the raw layer are reapplied to the accounts
+    first, so replaying an unredacted raw layer never restores erased data;
+    redacted values never act as identifiers.
     """
     raw_users = _latest_raw(spark.read.parquet(f"{bronze}/shop_users"), ["user_id"]).drop("ingestion_timestamp")
     raw_orders = _latest_raw(spark.read.parquet(f"{bronze}/shop_orders"), ["order_id"]).drop("ingestion_timestamp")
     raw_docs = spark.read.parquet(f"{bronze}/market_orders").drop("ingestion_timestamp").distinct()
     raw_lines = spark.read.parquet(f"{bronze}/order_lines").drop("ingestion_timestamp")
-    users = raw_users
-    if erase_requests is not None:
-        users = G.erase_users(raw_users, erase_requests).drop("erased")
+    users = G.erase_users(raw_users, _raw(spark, bronze, "erasure_requests")).drop("erased")
     graph, masters = I.identity_graph(users, raw_docs, salt)
     graph.write.mode("overwrite").parquet(f"{out}/identity_graph")
     I.users_cleansed(users, masters).write.mode("overwrite").parquet(f"{out}/users_cleansed")
@@ -86,16 +87,20 @@ def build_silver(
     user_masters.write.mode("overwrite").parquet(f"{out}/user_masters")
 
 
-def build_gold(spark: SparkSession, data_dir: str, silver: str, out: str, salt: str = DEFAULT_SALT, run_time: _dt.datetime | None = None) -> None:
-    """Dimensions, then facts, then risk scores."""
-    users = read_source(spark, data_dir, "shop_users")
-    changes = read_source(spark, data_dir, "user_changes")
-    orders = read_source(spark, data_dir, "shop_orders")
+def _raw(spark: SparkSession, bronze: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{bronze}/{name}").drop("ingestion_timestamp")
+
+
+def build_gold(spark: SparkSession, bronze: str, silver: str, out: str, run_time: _dt.datetime | None = None) -> None:
+    """Dimensions, then facts, then risk scores, from the raw and conformed layers."""
+    users = _latest_raw(spark.read.parquet(f"{bronze}/shop_users"), ["user_id"]).drop("ingestion_timestamp")
+    orders = _latest_raw(spark.read.parquet(f"{bronze}/shop_orders"), ["order_id"]).drop("ingestion_timestamp")
+    changes = _raw(spark, bronze, "user_changes")
     user_masters = spark.read.parquet(f"{silver}/user_masters")
     dim_users = U.scd2_versions(users, changes, user_masters)
     write_partitioned(dim_users, f"{out}/dim_users", "last_updated", "month", part_col="last_updated_month", mode="overwrite")
-    dim_products = ST.build_dim_products(read_source(spark, data_dir, "shop_products"))
-    dim_stores = ST.build_dim_stores(read_source(spark, data_dir, "shop_stores"))
+    dim_products = ST.build_dim_products(_raw(spark, bronze, "shop_products"))
+    dim_stores = ST.build_dim_stores(_raw(spark, bronze, "shop_stores"))
     assert_unique(spark.read.parquet(f"{out}/dim_users"), ["user_key"], "user dimension")
     assert_unique(dim_products, ["product_key"], "product dimension")
     assert_unique(dim_stores, ["store_key"], "store dimension")
@@ -107,12 +112,38 @@ def build_gold(spark: SparkSession, data_dir: str, silver: str, out: str, salt:
         unified, orders, dim_users, spark.read.parquet(f"{out}/dim_products"), spark.read.parquet(f"{out}/dim_stores"), run_time
     )
     write_partitioned(facts, f"{out}/fact_orders", "order_timestamp", "month", by=["source_channel"], part_col="order_month", mode="overwrite")
-    events = valid_events(read_source(spark, data_dir, "event_feed", spread=True))
+    events = valid_events(spread_small(_raw(spark, bronze, "event_feed")))
     ST.build_fact_events(events, user_masters).write.mode("overwrite").parquet(f"{out}/fact_events")
     scored = R.score_orders(R.risk_features(orders, users, events))
     R.user_risk_scores(scored).write.mode("overwrite").parquet(f"{out}/user_risk_scores")
 
 
+def redact_bronze(spark: SparkSession, bronze: str, out: str, at: _dt.datetime | None = None) -> DataFrame:
+    """Write a redacted copy of the raw layer for every erase request landed in it; returns the audit rows.
+
+    Accounts, their change feed after-images, their orders' shipping
+    addresses and the marketplace documents bearing their e-mail are
+    redacted; rows are kept, so sales totals hold.  Rebuilding silver and
+    gold from the copy carries the redaction into the identity graph, the
+    raw payloads and every version of the user dimension.  The input layer
+    is never overwritten while it is read.
+    """
+    users = spark.read.parquet(f"{bronze}/shop_users")
+    requests = _raw(spark, bronze, "erasure_requests")
+    erased = G.erased_accounts(users, requests)
+    emails = users.join(erased, "user_id").select(clean_email("email").alias("email")).where(F.col("email").isNotNull())
+    G.anonymize(users, erased).drop("erased").write.mode("overwrite").parquet(f"{out}/shop_users")
+    G.anonymize(spark.read.parquet(f"{bronze}/user_changes"), erased).drop("erased").write.mode("overwrite").parquet(f"{out}/user_changes")
+    G.anonymize(spark.read.parquet(f"{bronze}/shop_orders"), erased, pii_cols=["shipping_address"]).drop("erased").write.mode(
+        "overwrite"
+    ).parquet(f"{out}/shop_orders")
+    G.redact_documents(spark.read.parquet(f"{bronze}/market_orders"), emails).write.mode("overwrite").parquet(f"{out}/market_orders")
+    for name in BRONZE_SOURCES:
+        if name not in ("shop_users", "user_changes", "shop_orders", "market_orders"):
+            spark.read.parquet(f"{bronze}/{name}").write.mode("overwrite").parquet(f"{out}/{name}")
+    return G.erasure_audit_log(_latest_raw(users, ["user_id"]).drop("ingestion_timestamp"), requests, at)
+
+
 def bronze_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly raw-layer load of every source; returns rows landed per table."""
     root = scratch_path(spark, "bronze")
@@ -128,8 +159,7 @@ def silver_layer_run(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SAL
     """Replay the raw layer into the conformed layer; returns the unified orders."""
     root = scratch_path(spark, "layers")
     build_bronze(spark, data_dir, f"{root}/bronze")
-    requests = read_source(spark, data_dir, "erasure_requests")
-    build_silver(spark, f"{root}/bronze", f"{root}/silver", salt, requests)
+    build_silver(spark, f"{root}/bronze", f"{root}/silver", salt)
     return spark.read.parquet(f"{root}/silver/orders_unified").drop("order_date")
 
 
@@ -137,6 +167,6 @@ def gold_layer_run(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT)
     """Build the reporting layer from conformed data; returns the order fact."""
     root = scratch_path(spark, "layers")
     build_bronze(spark, data_dir, f"{root}/bronze")
-    build_silver(spark, f"{root}/bronze", f"{root}/silver", salt, read_source(spark, data_dir, "erasure_requests"))
-    build_gold(spark, data_dir, f"{root}/silver", f"{root}/gold", salt)
+    build_silver(spark, f"{root}/bronze", f"{root}/silver", salt)
+    build_gold(spark, f"{root}/bronze", f"{root}/silver", f"{root}/gold")
     return spark.read.parquet(f"{root}/gold/fact_orders").drop("order_month")
