@@ -381,36 +381,43 @@ def stock_snapshot_diff(spark: SparkSession, data_dir: str, d1: str = "2024-06-3
 
 
 def order_frequency_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: the user's orders in the 24 hours up to and including it."""
     (orders,) = _read(spark, data_dir, "shop_orders")
     return R.order_frequency_24h(orders)
 
 
 def avg_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: the mean amount of all its user's orders."""
     (orders,) = _read(spark, data_dir, "shop_orders")
     return R.avg_order_value(orders)
 
 
 def avg_order_value_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: the mean amount of its user's orders up to and including it (no future data)."""
     (orders,) = _read(spark, data_dir, "shop_orders")
     return R.avg_order_value_trailing(orders)
 
 
 def minutes_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buying user: minutes from account creation to first order."""
     orders, users = _read(spark, data_dir, "shop_orders", "shop_users")
     return R.minutes_to_first_purchase(orders, users)
 
 
 def new_shipping_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: whether its user ships to this address for the first time."""
     (orders,) = _read(spark, data_dir, "shop_orders")
     return R.is_new_shipping_address(orders)
 
 
 def event_velocity_10m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: the user's clickstream events in the 10 minutes before it."""
     (orders,) = _read(spark, data_dir, "shop_orders")
     return R.event_velocity_10m(orders, _events(spark, data_dir))
 
 
 def distinct_ips_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: distinct IP addresses of the user's events in the previous 7 days."""
     (orders,) = _read(spark, data_dir, "shop_orders")
     return R.distinct_ips_7d(orders, _events(spark, data_dir))
 
@@ -476,31 +483,37 @@ def subject_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest_users(spark: SparkSession, data_dir: str, mark=None, run_time=None) -> DataFrame:
+    """User extract rows at or past the high-water mark, stamped with the run time."""
     (users,) = _read(spark, data_dir, "shop_users")
     return B.ingest_since(users, "last_updated_at", mark, run_time)
 
 
 def bronze_ingest_orders(spark: SparkSession, data_dir: str, mark=None, run_time=None) -> DataFrame:
+    """Relational orders at or past the high-water mark, stamped with the run time."""
     (orders,) = _read(spark, data_dir, "shop_orders")
     return B.ingest_since(orders, "last_updated_at", mark, run_time)
 
 
 def bronze_ingest_order_lines(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
+    """Every order line as received, stamped with the run time."""
     (lines,) = _read(spark, data_dir, "order_lines")
     return B.ingest_all(lines, run_time)
 
 
 def bronze_ingest_market_orders(spark: SparkSession, data_dir: str, mark=None, run_time=None) -> DataFrame:
+    """Marketplace documents at or past the order-time mark, as received."""
     (docs,) = _read(spark, data_dir, "market_orders")
     return B.ingest_since(docs, "order_time", mark, run_time)
 
 
 def bronze_ingest_stock_snapshots(spark: SparkSession, data_dir: str, mark=None, run_time=None) -> DataFrame:
+    """Stock counts at or past the snapshot-time mark, as received."""
     (snaps,) = _read(spark, data_dir, "stock_snapshots")
     return B.ingest_since(snaps, "snapshot_time", mark, run_time)
 
 
 def bronze_ingest_user_changes(spark: SparkSession, data_dir: str, last_seq=None, run_time=None) -> DataFrame:
+    """Change feed rows past the last loaded sequence, redeliveries kept."""
     (changes,) = _read(spark, data_dir, "user_changes")
     return B.ingest_after_sequence(changes, "change_id", last_seq, run_time)
 
