@@ -31,7 +31,7 @@ from lakeshop.operators import star as ST
 from lakeshop.operators import users as U
 from lakeshop.session import scratch_path
 from lakeshop.sources.readers import read_source
-from lakeshop.sources.schemas import MARKET_ORDERS
+from lakeshop.sources.schemas import MARKET_ORDERS, SHOP_USERS
 from lakeshop.sources.sinks import rewrite_layout
 
 DEFAULT_SALT = "lakeshop"
@@ -215,8 +215,9 @@ def silver_identity_graph(spark: SparkSession, data_dir: str, salt: str = DEFAUL
 
 def _user_graph(spark: SparkSession, data_dir: str, salt: str) -> DataFrame:
     """The identity graph stitched from the account extract alone."""
-    users, docs = _read(spark, data_dir, "shop_users", "market_orders")
-    graph, _ = I.identity_graph(users, docs.limit(0), salt)
+    (users,) = _read(spark, data_dir, "shop_users")
+    no_documents = spark.createDataFrame([], MARKET_ORDERS)
+    graph, _ = I.identity_graph(users, no_documents, salt)
     return graph
 
 
@@ -252,7 +253,7 @@ def assign_master_ids(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SA
     """
     users, changes, docs = _read(spark, data_dir, "shop_users", "user_changes", "market_orders")
     graph = _user_graph(spark, data_dir, salt)
-    changed = U.apply_changes(users.limit(0), changes)
+    changed = U.apply_changes(spark.createDataFrame([], SHOP_USERS), changes)
     batch = I.extract_identifiers(changed, docs)
     return I.assign_master_ids(batch, graph, users, salt, batch_records=I.all_records(changed, docs))
 
@@ -308,7 +309,7 @@ def gold_fact_orders(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SAL
     unified = silver_orders_unified(spark, data_dir, salt)
     dim_users = U.scd2_versions(users, changes)
     facts = ST.build_fact_orders(unified, orders, dim_users, ST.build_dim_products(products), ST.build_dim_stores(stores))
-    empty = facts.limit(0)
+    empty = spark.createDataFrame([], facts.schema)
     return M.merge_insert_new(empty, facts, ["source_channel", "order_id"], "order_timestamp")
 
 

@@ -76,3 +76,17 @@ def test_line_grain_keeps_orders_without_lines(spark, sf001):
     grain = attach_order_items(orders, lines)
     assert grain.select("order_id").distinct().count() == orders.count()
     assert grain.where(F.col("item_id").isNotNull()).count() == lines.join(orders.select("order_id"), "order_id", "left_semi").distinct().count()
+
+
+def test_land_raw_and_append_keep_every_row(spark, sf001):
+    from lakeshop.sources.sinks import append_table, land_raw
+
+    lines = read_source(spark, sf001, "order_lines")
+    path = tempfile.mkdtemp(prefix="lakeshop-raw-") + "/lines"
+    land_raw(lines, path)
+    land_raw(lines, path)
+    assert spark.read.parquet(path).count() == 2 * lines.count()
+    name = "raw_lines_" + os.path.basename(os.path.dirname(path)).replace("-", "_")
+    append_table(lines, name, path=tempfile.mkdtemp(prefix="lakeshop-tbl-") + "/t")
+    append_table(lines, name)
+    assert spark.table(name).count() == 2 * lines.count()
