@@ -17,6 +17,7 @@ from lakeshop.functions.keys import assert_unique
 from lakeshop.operators import bronze as B
 from lakeshop.operators import governance as G
 from lakeshop.operators import identity as I
+from lakeshop.operators import inventory as V
 from lakeshop.operators import orders as O
 from lakeshop.operators import risk as R
 from lakeshop.operators import star as ST
@@ -40,6 +41,8 @@ BRONZE_SOURCES = {
     "shop_products": None,
     "shop_stores": None,
     "erasure_requests": None,
+    "stock_receipts": None,
+    "fraud_labels": None,
 }
 
 
@@ -92,7 +95,7 @@ def _raw(spark: SparkSession, bronze: str, name: str) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, bronze: str, silver: str, out: str, run_time: _dt.datetime | None = None) -> None:
-    """Dimensions, then facts, then risk scores, from the raw and conformed layers."""
+    """Dimensions, then facts, then risk scores and inventory tables, from the raw and conformed layers."""
     users = _latest_raw(spark.read.parquet(f"{bronze}/shop_users"), ["user_id"]).drop("ingestion_timestamp")
     orders = _latest_raw(spark.read.parquet(f"{bronze}/shop_orders"), ["order_id"]).drop("ingestion_timestamp")
     changes = _raw(spark, bronze, "user_changes")
@@ -116,6 +119,12 @@ def build_gold(spark: SparkSession, bronze: str, silver: str, out: str, run_time
     ST.build_fact_events(events, user_masters).write.mode("overwrite").parquet(f"{out}/fact_events")
     scored = R.score_orders(R.risk_features(orders, users, events))
     R.user_risk_scores(scored).write.mode("overwrite").parquet(f"{out}/user_risk_scores")
+    snapshots = _raw(spark, bronze, "stock_snapshots").distinct()
+    lines = _raw(spark, bronze, "order_lines")
+    shrinkage = V.inventory_shrinkage(snapshots, V.pos_sales(lines, orders), _raw(spark, bronze, "stock_receipts"))
+    shrinkage.write.mode("overwrite").parquet(f"{out}/inventory_shrinkage")
+    V.store_loss_outliers(spark.read.parquet(f"{out}/inventory_shrinkage")).write.mode("overwrite").parquet(f"{out}/store_loss_outliers")
+    V.current_stock(snapshots).write.mode("overwrite").parquet(f"{out}/current_stock")
 
 
 def redact_bronze(spark: SparkSession, bronze: str, out: str, at: _dt.datetime | None = None) -> DataFrame:
