@@ -81,13 +81,13 @@ def build_silver(spark: SparkSession, bronze: str, out: str, salt: str = DEFAULT
     raw_lines = spark.read.parquet(f"{bronze}/order_lines").drop("ingestion_timestamp")
     users = G.erase_users(raw_users, _raw(spark, bronze, "erasure_requests")).drop("erased")
     graph, masters = I.identity_graph(users, raw_docs, salt)
-    graph.write.mode("overwrite").parquet(f"{out}/identity_graph")
-    I.users_cleansed(users, masters).write.mode("overwrite").parquet(f"{out}/users_cleansed")
+    graph.write.parquet(f"{out}/identity_graph")
+    I.users_cleansed(users, masters).write.parquet(f"{out}/users_cleansed")
     user_masters = masters.where(F.col("source") == "users").select(F.col("record_id").cast("bigint").alias("user_id"), "master_user_id")
     email_masters = graph.where(F.col("identifier_type") == "email").select(F.col("identifier_value").alias("email"), "master_user_id")
     unified = O.unify_orders(raw_orders, raw_docs, raw_lines, users, user_masters, email_masters, salt)
-    write_partitioned(unified, f"{out}/orders_unified", "order_timestamp", "day", part_col="order_date", mode="overwrite")
-    user_masters.write.mode("overwrite").parquet(f"{out}/user_masters")
+    write_partitioned(unified, f"{out}/orders_unified", "order_timestamp", "day", part_col="order_date", mode="errorifexists")
+    user_masters.write.parquet(f"{out}/user_masters")
 
 
 def _raw(spark: SparkSession, bronze: str, name: str) -> DataFrame:
@@ -101,30 +101,30 @@ def build_gold(spark: SparkSession, bronze: str, silver: str, out: str, run_time
     changes = _raw(spark, bronze, "user_changes")
     user_masters = spark.read.parquet(f"{silver}/user_masters")
     dim_users = U.scd2_versions(users, changes, user_masters)
-    write_partitioned(dim_users, f"{out}/dim_users", "last_updated", "month", part_col="last_updated_month", mode="overwrite")
+    write_partitioned(dim_users, f"{out}/dim_users", "last_updated", "month", part_col="last_updated_month", mode="errorifexists")
     dim_products = ST.build_dim_products(_raw(spark, bronze, "shop_products"))
     dim_stores = ST.build_dim_stores(_raw(spark, bronze, "shop_stores"))
     assert_unique(spark.read.parquet(f"{out}/dim_users"), ["user_key"], "user dimension")
     assert_unique(dim_products, ["product_key"], "product dimension")
     assert_unique(dim_stores, ["store_key"], "store dimension")
-    dim_products.write.mode("overwrite").parquet(f"{out}/dim_products")
-    dim_stores.write.mode("overwrite").parquet(f"{out}/dim_stores")
+    dim_products.write.parquet(f"{out}/dim_products")
+    dim_stores.write.parquet(f"{out}/dim_stores")
     unified = spark.read.parquet(f"{silver}/orders_unified").drop("order_date")
     dim_users = spark.read.parquet(f"{out}/dim_users").drop("last_updated_month")
     facts = ST.build_fact_orders(
         unified, orders, dim_users, spark.read.parquet(f"{out}/dim_products"), spark.read.parquet(f"{out}/dim_stores"), run_time
     )
-    write_partitioned(facts, f"{out}/fact_orders", "order_timestamp", "month", by=["source_channel"], part_col="order_month", mode="overwrite")
+    write_partitioned(facts, f"{out}/fact_orders", "order_timestamp", "month", by=["source_channel"], part_col="order_month", mode="errorifexists")
     events = valid_events(spread_small(_raw(spark, bronze, "event_feed")))
-    ST.build_fact_events(events, user_masters).write.mode("overwrite").parquet(f"{out}/fact_events")
+    ST.build_fact_events(events, user_masters).write.parquet(f"{out}/fact_events")
     scored = R.score_orders(R.risk_features(orders, users, events))
-    R.user_risk_scores(scored).write.mode("overwrite").parquet(f"{out}/user_risk_scores")
+    R.user_risk_scores(scored).write.parquet(f"{out}/user_risk_scores")
     snapshots = _raw(spark, bronze, "stock_snapshots").distinct()
     lines = _raw(spark, bronze, "order_lines")
     shrinkage = V.inventory_shrinkage(snapshots, V.pos_sales(lines, orders), _raw(spark, bronze, "stock_receipts"))
-    shrinkage.write.mode("overwrite").parquet(f"{out}/inventory_shrinkage")
-    V.store_loss_outliers(spark.read.parquet(f"{out}/inventory_shrinkage")).write.mode("overwrite").parquet(f"{out}/store_loss_outliers")
-    V.current_stock(snapshots).write.mode("overwrite").parquet(f"{out}/current_stock")
+    shrinkage.write.parquet(f"{out}/inventory_shrinkage")
+    V.store_loss_outliers(spark.read.parquet(f"{out}/inventory_shrinkage")).write.parquet(f"{out}/store_loss_outliers")
+    V.current_stock(snapshots).write.parquet(f"{out}/current_stock")
 
 
 def redact_bronze(spark: SparkSession, bronze: str, out: str, at: _dt.datetime | None = None) -> DataFrame:
@@ -141,15 +141,15 @@ def redact_bronze(spark: SparkSession, bronze: str, out: str, at: _dt.datetime |
     requests = _raw(spark, bronze, "erasure_requests")
     erased = G.erased_accounts(users, requests)
     emails = users.join(erased, "user_id").select(clean_email("email").alias("email")).where(F.col("email").isNotNull())
-    G.anonymize(users, erased).drop("erased").write.mode("overwrite").parquet(f"{out}/shop_users")
-    G.anonymize(spark.read.parquet(f"{bronze}/user_changes"), erased).drop("erased").write.mode("overwrite").parquet(f"{out}/user_changes")
-    G.anonymize(spark.read.parquet(f"{bronze}/shop_orders"), erased, pii_cols=["shipping_address"]).drop("erased").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/shop_orders")
-    G.redact_documents(spark.read.parquet(f"{bronze}/market_orders"), emails).write.mode("overwrite").parquet(f"{out}/market_orders")
+    G.anonymize(users, erased).drop("erased").write.parquet(f"{out}/shop_users")
+    G.anonymize(spark.read.parquet(f"{bronze}/user_changes"), erased).drop("erased").write.parquet(f"{out}/user_changes")
+    G.anonymize(spark.read.parquet(f"{bronze}/shop_orders"), erased, pii_cols=["shipping_address"]).drop("erased").write.parquet(
+        f"{out}/shop_orders"
+    )
+    G.redact_documents(spark.read.parquet(f"{bronze}/market_orders"), emails).write.parquet(f"{out}/market_orders")
     for name in BRONZE_SOURCES:
         if name not in ("shop_users", "user_changes", "shop_orders", "market_orders"):
-            spark.read.parquet(f"{bronze}/{name}").write.mode("overwrite").parquet(f"{out}/{name}")
+            spark.read.parquet(f"{bronze}/{name}").write.parquet(f"{out}/{name}")
     return G.erasure_audit_log(_latest_raw(users, ["user_id"]).drop("ingestion_timestamp"), requests, at)
 
 

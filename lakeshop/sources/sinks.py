@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-GRAINS = {"day": "day", "month": "month", "year": "year", "hour": "hour"}
-
 
 def land_raw(df: DataFrame, path: str, format: str = "parquet", mode: str = "append") -> None:
     """Store source rows unchanged, so they can be reprocessed later."""
@@ -83,7 +81,7 @@ def rewrite_layout(
     target_files: int | None = None,
     bloom_filter_columns: list[str] | None = None,
 ) -> None:
-    """Compact and cluster a table into fewer, larger sorted files; rows are unchanged.
+    """Compact and cluster a table into fewer, larger sorted files at a new `path`; rows are unchanged.
 
     Rows are range-partitioned on (partition columns, sort columns), so each
     task writes a contiguous key range, then sorted within each task.
@@ -95,7 +93,7 @@ def rewrite_layout(
     laid = df.repartitionByRange(n, *keys) if keys else df.repartition(n)
     if keys:
         laid = laid.sortWithinPartitions(*keys)
-    writer = laid.write.mode("overwrite").option("maxRecordsPerFile", str(max_records_per_file))
+    writer = laid.write.option("maxRecordsPerFile", str(max_records_per_file))
     for c in bloom_filter_columns or []:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     if partition_by:
