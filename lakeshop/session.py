@@ -61,3 +61,36 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     root = spark.conf.get("spark.checkpoint.dir", None) or root
     return f"{root.rstrip('/')}/lakeshop-{name}-{uuid.uuid4().hex}"
+
+
+MIB = 1 << 20
+
+
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * MIB, max_partitions: int = 100_000) -> dict[str, str]:
+    """Session settings sized for a run reading `input_bytes`.
+
+    Shuffles start with enough partitions for about `target_partition_bytes`
+    each, which adaptive execution then coalesces or splits (skewed join
+    partitions are split at five times the median).  Scans split files into
+    the same size, so a task's input fits comfortably in executor memory.
+    The broadcast limit stays fixed: only tables measured under it are
+    broadcast, however large the input grows.
+    """
+    partitions = max(1, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * MIB),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on a session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

@@ -90,3 +90,12 @@ def test_land_raw_and_append_keep_every_row(spark, sf001):
     append_table(lines, name, path=tempfile.mkdtemp(prefix="lakeshop-tbl-") + "/t")
     append_table(lines, name)
     assert spark.table(name).count() == 2 * lines.count()
+
+
+def test_scale_settings_grow_partitions_with_input_but_not_broadcast():
+    from lakeshop.session import scale_settings
+
+    small, huge = scale_settings(10 << 30), scale_settings(100 << 40)
+    assert int(small["spark.sql.shuffle.partitions"]) == 40
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100_000
+    assert small["spark.sql.autoBroadcastJoinThreshold"] == huge["spark.sql.autoBroadcastJoinThreshold"]
