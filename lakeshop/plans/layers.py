@@ -22,7 +22,7 @@ from lakeshop.operators import orders as O
 from lakeshop.operators import risk as R
 from lakeshop.operators import star as ST
 from lakeshop.operators import users as U
-from lakeshop.session import scratch_path
+from lakeshop.session import ensure_checkpoint_dir, scratch_path
 from lakeshop.functions.text import clean_email
 from lakeshop.sources.readers import read_source, spread_small
 from lakeshop.sources.sinks import write_partitioned
@@ -58,7 +58,8 @@ def build_bronze(spark: SparkSession, data_dir: str, out: str, marks: dict | Non
             rows = B.ingest_since(src, column, marks.get(name), run_time)
         rows.write.mode("append").parquet(f"{out}/{name}")
         if column is not None:
-            new_marks[name] = B.new_mark(spark.read.parquet(f"{out}/{name}"), column, marks.get(name))
+            # The mark comes from this load's increment (a filtered source scan), never from the whole raw table.
+            new_marks[name] = B.new_mark(rows, column, marks.get(name))
     return new_marks
 
 
@@ -115,7 +116,9 @@ def build_gold(spark: SparkSession, bronze: str, silver: str, out: str, run_time
         unified, orders, dim_users, spark.read.parquet(f"{out}/dim_products"), spark.read.parquet(f"{out}/dim_stores"), run_time
     )
     write_partitioned(facts, f"{out}/fact_orders", "order_timestamp", "month", by=["source_channel"], part_col="order_month", mode="errorifexists")
-    events = valid_events(spread_small(_raw(spark, bronze, "event_feed")))
+    ensure_checkpoint_dir(spark)
+    # Parsed once for the event fact and the risk features.
+    events = valid_events(spread_small(_raw(spark, bronze, "event_feed"))).checkpoint()
     ST.build_fact_events(events, user_masters).write.parquet(f"{out}/fact_events")
     scored = R.score_orders(R.risk_features(orders, users, events))
     R.user_risk_scores(scored).write.parquet(f"{out}/user_risk_scores")
