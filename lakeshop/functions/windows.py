@@ -94,3 +94,24 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     return ranked.withColumn(
         name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_mid") - F.col("_base") + 1).cast("int")
     ).drop("_pid", "_mid", "_base", "_off")
+
+
+def previous_values(df: DataFrame, by: list[str], order: list[str], cols: list[str], bucket: Column, prefix: str = "_prev_") -> DataFrame:
+    """Add each row's previous values of `cols` within its `by` group, in `order`.
+
+    A lag split in two levels so a key with a very long history is not one
+    task: rows are ordered within (group, bucket), where `bucket` is a
+    coarse, order-preserving function of the order columns; the first row of
+    a bucket takes the last row of the group's previous non-empty bucket (one
+    small row per group and bucket).
+    """
+    d = df.withColumn("_bk", bucket)
+    within = Window.partitionBy(*by, "_bk").orderBy(*order)
+    lagged = d.select("*", *[F.lag(c).over(within).alias(f"_lag_{c}") for c in cols], F.row_number().over(within).alias("_rn"))
+    last = d.groupBy(*by, "_bk").agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_last"))
+    carry = last.select(*by, "_bk", F.lag("_last").over(Window.partitionBy(*by).orderBy("_bk")).alias("_carry"))
+    j = lagged.join(carry, [*by, "_bk"])
+    return j.select(
+        *df.columns,
+        *[F.when(F.col("_rn") == 1, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"{prefix}{c}") for c in cols],
+    )

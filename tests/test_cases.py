@@ -204,3 +204,17 @@ def test_erasure_redacts_and_keeps_rows(spark):
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, G.erase_users(users, reqs).drop("erased").collect()))
     log = {(r.request_id, r.user_id): r.fields_redacted for r in G.erasure_audit_log(users, reqs).collect()}
     assert log == {(1, 1): 5, (2, 1): 5, (3, None): 0}
+
+
+def test_two_level_previous_values_equal_a_plain_lag(spark, sf001):
+    from pyspark.sql import Window
+
+    from lakeshop.functions.windows import previous_values
+    from lakeshop.sources.readers import read_source
+
+    changes = read_source(spark, sf001, "user_changes").dropDuplicates(["change_id"])
+    split = previous_values(changes, ["user_id"], ["change_id"], ["email", "op"], F.floor(F.col("change_id") / 7))
+    plain = changes.select(
+        "*", *[F.lag(c).over(Window.partitionBy("user_id").orderBy("change_id")).alias(f"_prev_{c}") for c in ("email", "op")]
+    )
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
