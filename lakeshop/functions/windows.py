@@ -115,3 +115,48 @@ def previous_values(df: DataFrame, by: list[str], order: list[str], cols: list[s
         *df.columns,
         *[F.when(F.col("_rn") == 1, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"{prefix}{c}") for c in cols],
     )
+
+
+def next_values(df: DataFrame, by: list[str], order: list[str], cols: list[str], bucket: Column, prefix: str = "_next_") -> DataFrame:
+    """Add each row's next values of `cols` within its `by` group, in `order`, in two levels like `previous_values`."""
+    d = df.withColumn("_bk", bucket)
+    within = Window.partitionBy(*by, "_bk").orderBy(*order)
+    whole = Window.partitionBy(*by, "_bk")
+    led = d.select(
+        "*",
+        *[F.lead(c).over(within).alias(f"_lead_{c}") for c in cols],
+        (F.row_number().over(within) == F.count(F.lit(1)).over(whole)).alias("_is_last"),
+    )
+    first = d.groupBy(*by, "_bk").agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_first"))
+    carry = first.select(*by, "_bk", F.lead("_first").over(Window.partitionBy(*by).orderBy("_bk")).alias("_carry"))
+    j = led.join(carry, [*by, "_bk"])
+    return j.select(
+        *df.columns,
+        *[F.when(F.col("_is_last"), F.col(f"_carry.{c}")).otherwise(F.col(f"_lead_{c}")).alias(f"{prefix}{c}") for c in cols],
+    )
+
+
+def running_max(df: DataFrame, by: list[str], order: list[str], value: Column, bucket: Column, name: str) -> DataFrame:
+    """Add `name`: the maximum of `value` over the group's rows up to this one, in two levels."""
+    d = df.withColumn("_bk", bucket).withColumn("_val", value)
+    upto = Window.partitionBy(*by, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_inner", F.max("_val").over(upto))
+    blocks = d.groupBy(*by, "_bk").agg(F.max("_val").alias("_bm"))
+    before = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select(*by, "_bk", F.max("_bm").over(before).alias("_carry"))
+    j = d.join(carry, [*by, "_bk"])
+    return j.select(*df.columns, F.greatest("_inner", "_carry").alias(name))
+
+
+def last_non_null(df: DataFrame, by: list[str], order: list[str], value: Column, bucket: Column, name: str) -> DataFrame:
+    """Add `name`: the latest non-NULL `value` among the group's rows up to this one, in two levels."""
+    d = df.withColumn("_bk", bucket).withColumn("_val", value)
+    upto = Window.partitionBy(*by, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_inner", F.last("_val", ignorenulls=True).over(upto))
+    blocks = d.groupBy(*by, "_bk").agg(
+        F.max_by("_val", F.when(F.col("_val").isNotNull(), F.struct(*order))).alias("_bl")
+    )
+    before = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = blocks.select(*by, "_bk", F.last("_bl", ignorenulls=True).over(before).alias("_carry"))
+    j = d.join(carry, [*by, "_bk"])
+    return j.select(*df.columns, F.coalesce("_inner", "_carry").alias(name))

@@ -145,3 +145,21 @@ def test_subject_export_gathers_every_source(spark, request, which):
             src = by_id[r.user_id]
             assert rec["email"] == src["email"] and rec["user_id"] == src["user_id"]
             assert dt.datetime.fromisoformat(rec["created_at"]) == src["created_at"]
+
+
+def test_user_dimension_with_small_blocks_matches_replay(spark, sf001, monkeypatch):
+    from lakeshop.operators import users as U
+
+    monkeypatch.setattr(U, "CHANGE_BLOCK", 7)
+    want = sorted(replay(brute.table(sf001, "shop_users"), brute.table(sf001, "user_changes")), key=lambda r: (r[1], r[8]))
+    got = sorted(
+        (
+            (r.user_key, r.user_id, r.name, r.email, r.phone_number, r.loyalty_id, r.created_date, r.is_current, r.effective_date, r.end_date)
+            for r in jobs.gold_dim_users(spark, sf001).collect()
+        ),
+        key=lambda r: (r[1], r[8]),
+    )
+    assert got == want
+    history = jobs.user_change_history(spark, sf001)
+    monkeypatch.setattr(U, "CHANGE_BLOCK", 1_000_000)
+    assert sorted(map(tuple, history.collect())) == sorted(map(tuple, jobs.user_change_history(spark, sf001).collect()))
