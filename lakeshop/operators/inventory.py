@@ -15,11 +15,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshop.functions.text import channel_of_source
+from lakeshop.functions.windows import previous_values
 from lakeshop.operators.orders import distinct_lines
 
 PAIR = ["store_id", "product_id"]
 
 
+def _month(c: str) -> F.Column:
+    """Month number since 1970 of an instant: the block of a pair's history scanned together."""
+    return F.year(c) * 12 + F.month(c)
+
+
 def current_stock(snapshots: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
     """Latest non-NULL count per store and product, optionally as of `at` (inclusive)."""
     counts = snapshots.where(F.col("stock_qty").isNotNull())
@@ -33,11 +39,10 @@ def current_stock(snapshots: DataFrame, at: _dt.datetime | None = None) -> DataF
 def stock_movements(snapshots: DataFrame) -> DataFrame:
     """Change between consecutive distinct counts of each pair; the first and any after a NULL are NULL."""
     distinct = snapshots.select(*PAIR, "snapshot_time", "stock_qty").distinct()
-    w = Window.partitionBy(*PAIR).orderBy("snapshot_time")
-    prev = F.lag("stock_qty").over(w)
-    return distinct.select(
-        *PAIR, "snapshot_time", "stock_qty", prev.alias("previous_qty")
-    ).withColumn("movement", (F.col("stock_qty") - F.col("previous_qty")).cast("int"))
+    prev = previous_values(distinct, PAIR, ["snapshot_time"], ["stock_qty"], _month("snapshot_time"))
+    return prev.select(*PAIR, "snapshot_time", "stock_qty", F.col("_prev_stock_qty").alias("previous_qty")).withColumn(
+        "movement", (F.col("stock_qty") - F.col("previous_qty")).cast("int")
+    )
 
 
 def pos_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -98,12 +103,11 @@ def inventory_shrinkage(
     flows = assign_to_count_interval(counts, moves).groupBy(*PAIR, "period_end").agg(
         F.sum("_in").alias("receipts"), F.sum("_out").alias("units_sold")
     )
-    w = Window.partitionBy(*PAIR).orderBy("t")
-    intervals = counts.select(
+    intervals = previous_values(counts, PAIR, ["t"], ["t", "stock_qty"], _month("t")).select(
         *PAIR,
-        F.lag("t").over(w).alias("period_start"),
+        F.col("_prev_t").alias("period_start"),
         F.col("t").alias("period_end"),
-        F.lag("stock_qty").over(w).alias("opening_qty"),
+        F.col("_prev_stock_qty").alias("opening_qty"),
         F.col("stock_qty").alias("closing_qty"),
     ).where(F.col("period_start").isNotNull())
     j = intervals.join(flows, [*PAIR, "period_end"], "left")
