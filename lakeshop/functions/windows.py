@@ -96,15 +96,19 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     ).drop("_pid", "_mid", "_base", "_off")
 
 
-def previous_values(df: DataFrame, by: list[str], order: list[str], cols: list[str], bucket: Column, prefix: str = "_prev_") -> DataFrame:
+def previous_values(df: DataFrame, by: list[str], order: list[str], cols: list[str], bucket: Column | None, prefix: str = "_prev_") -> DataFrame:
     """Add each row's previous values of `cols` within its `by` group, in `order`.
 
     A lag split in two levels so a key with a very long history is not one
     task: rows are ordered within (group, bucket), where `bucket` is a
     coarse, order-preserving function of the order columns; the first row of
     a bucket takes the last row of the group's previous non-empty bucket (one
-    small row per group and bucket).
+    small row per group and bucket).  With `bucket` None it is a plain lag
+    over the whole group, for groups known to be short.
     """
+    if bucket is None:
+        w = Window.partitionBy(*by).orderBy(*order)
+        return df.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in cols])
     d = df.withColumn("_bk", bucket)
     within = Window.partitionBy(*by, "_bk").orderBy(*order)
     lagged = d.select("*", *[F.lag(c).over(within).alias(f"_lag_{c}") for c in cols], F.row_number().over(within).alias("_rn"))
@@ -117,8 +121,11 @@ def previous_values(df: DataFrame, by: list[str], order: list[str], cols: list[s
     )
 
 
-def next_values(df: DataFrame, by: list[str], order: list[str], cols: list[str], bucket: Column, prefix: str = "_next_") -> DataFrame:
+def next_values(df: DataFrame, by: list[str], order: list[str], cols: list[str], bucket: Column | None, prefix: str = "_next_") -> DataFrame:
     """Add each row's next values of `cols` within its `by` group, in `order`, in two levels like `previous_values`."""
+    if bucket is None:
+        w = Window.partitionBy(*by).orderBy(*order)
+        return df.select("*", *[F.lead(c).over(w).alias(f"{prefix}{c}") for c in cols])
     d = df.withColumn("_bk", bucket)
     within = Window.partitionBy(*by, "_bk").orderBy(*order)
     whole = Window.partitionBy(*by, "_bk")
@@ -136,8 +143,11 @@ def next_values(df: DataFrame, by: list[str], order: list[str], cols: list[str],
     )
 
 
-def running_max(df: DataFrame, by: list[str], order: list[str], value: Column, bucket: Column, name: str) -> DataFrame:
+def running_max(df: DataFrame, by: list[str], order: list[str], value: Column, bucket: Column | None, name: str) -> DataFrame:
     """Add `name`: the maximum of `value` over the group's rows up to this one, in two levels."""
+    if bucket is None:
+        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(name, F.max(value).over(w))
     d = df.withColumn("_bk", bucket).withColumn("_val", value)
     upto = Window.partitionBy(*by, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_inner", F.max("_val").over(upto))
@@ -148,8 +158,11 @@ def running_max(df: DataFrame, by: list[str], order: list[str], value: Column, b
     return j.select(*df.columns, F.greatest("_inner", "_carry").alias(name))
 
 
-def last_non_null(df: DataFrame, by: list[str], order: list[str], value: Column, bucket: Column, name: str) -> DataFrame:
+def last_non_null(df: DataFrame, by: list[str], order: list[str], value: Column, bucket: Column | None, name: str) -> DataFrame:
     """Add `name`: the latest non-NULL `value` among the group's rows up to this one, in two levels."""
+    if bucket is None:
+        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(name, F.last(value, ignorenulls=True).over(w))
     d = df.withColumn("_bk", bucket).withColumn("_val", value)
     upto = Window.partitionBy(*by, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_inner", F.last("_val", ignorenulls=True).over(upto))

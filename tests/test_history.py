@@ -151,6 +151,7 @@ def test_user_dimension_with_small_blocks_matches_replay(spark, sf001, monkeypat
     from lakeshop.operators import users as U
 
     monkeypatch.setattr(U, "CHANGE_BLOCK", 7)
+    monkeypatch.setattr(U, "LONG_FEED", 0)
     want = sorted(replay(brute.table(sf001, "shop_users"), brute.table(sf001, "user_changes")), key=lambda r: (r[1], r[8]))
     got = sorted(
         (
@@ -161,5 +162,5 @@ def test_user_dimension_with_small_blocks_matches_replay(spark, sf001, monkeypat
     )
     assert got == want
     history = jobs.user_change_history(spark, sf001)
-    monkeypatch.setattr(U, "CHANGE_BLOCK", 1_000_000)
+    monkeypatch.setattr(U, "LONG_FEED", 100_000)
     assert sorted(map(tuple, history.collect())) == sorted(map(tuple, jobs.user_change_history(spark, sf001).collect()))
