@@ -94,3 +94,9 @@ def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
     """Set runtime SQL settings on a session."""
     for key, value in settings.items():
         spark.conf.set(key, value)
+
+
+def use_utc(spark: SparkSession) -> None:
+    """Compute calendar fields (days, months, date keys) in UTC, as every table's times are UTC instants."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeshop.session import use_utc
 from lakeshop.sources.schemas import SOURCES
 
 
@@ -25,8 +26,10 @@ def read_source(spark: SparkSession, data_dir: str, name: str, spread: bool = Fa
     """Read one source table stored as Parquet under `data_dir`, with its declared schema.
 
     `spread` is for tables whose rows are expensive to process (JSON
-    payloads): see `spread_small`.
+    payloads): see `spread_small`.  Days and months derived from the times
+    are UTC, so the session computes calendar fields in UTC.
     """
+    use_utc(spark)
     df = spark.read.schema(SOURCES[name]).parquet(table_path(data_dir, name))
     return spread_small(df) if spread else df
 
