@@ -22,7 +22,7 @@ from lakeshop.llm.vectors import distinct_vectors, tiles
 
 QUERY_ROWS, CANDIDATE_ROWS = 1024, 8192
 #: Standard errors that an estimated distance may be off before a near vector is missed.
-ERRORS = 2.5
+ERRORS = 1.9
 
 
 def rotation(width: int, bits: int, seed: int) -> np.ndarray:
@@ -60,7 +60,7 @@ def distance_bounds(queries: np.ndarray, signs: np.ndarray, length: np.ndarray,
     return middle - 2 * length * (along + error), middle - 2 * length * (along - error)
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, bits: int = 512, seed: int = 3) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, bits: int = 1024, seed: int = 3) -> DataFrame:
     """Each query's `k` nearest vectors found, by Euclidean distance: `query_id`, `rank`, `vec_id`, `score`.
 
     `vectors` has `vec_id` and `embedding`.  Queries are the rows where
@@ -95,7 +95,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, bits: int = 51
         first = np.flatnonzero(np.concatenate([[True], same[order][1:] != same[order][:-1]]))  # of equal vectors only the smallest ids can rank
         turn_of = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order)))) if len(order) else order
         shown, question = order[turn_of <= k], np.flatnonzero(asks)
-        out: list[tuple[np.ndarray, ...]] = []
+        asked_ids, far_lists, near_ids, near_lows = [], [], [], []
         if len(shown) and len(question):
             full = tile["vector"].combine_chunks().take(pa.array(question)).flatten().to_numpy().reshape(len(question), -1)
             packed = np.frombuffer(b"".join(tile["bits"].combine_chunks().take(pa.array(shown)).to_pylist()), "u1").reshape(len(shown), -1)
@@ -103,21 +103,22 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, bits: int = 51
             low, high = distance_bounds(((full - middle) @ rotate.T).astype("f4"), signs, tile["length"].to_numpy()[shown], tile["aim"].to_numpy()[shown])
             for i, q in enumerate(question):
                 other = ids[shown] != ids[q]
-                near, far = low[i, other], high[i, other]
+                near, far, chosen = low[i, other], high[i, other], ids[shown][other]
                 if len(far) > k:
-                    keep = near <= np.partition(far, k - 1)[k - 1]
-                    near, far, chosen = near[keep], far[keep], ids[shown][other][keep]
-                else:
-                    chosen = ids[shown][other]
-                out.append((np.full(len(near), ids[q]), chosen, near, far))
-        columns = [np.concatenate(c) for c in zip(*out)] if out else [ids[:0], ids[:0], np.zeros(0), np.zeros(0)]
-        return pa.table(dict(zip(("query_id", "vec_id", "low", "high"), columns)))
+                    far = np.partition(far, k - 1)[:k]
+                    keep = near <= far.max()
+                    near, chosen = near[keep], chosen[keep]
+                asked_ids.append(ids[q]), far_lists.append(far), near_ids.append(chosen), near_lows.append(near)
+        lists = [pa.array(x, pa.list_(t)) for x, t in ((far_lists, pa.float64()), (near_ids, tile.schema.field("vec_id").type), (near_lows, pa.float64()))]
+        return pa.table([pa.array(asked_ids, tile.schema.field("vec_id").type), *lists], names=["query_id", "far", "vec_id", "low"])
 
     kind = points.schema["vec_id"].dataType.simpleString()
-    found = kept(dealt.groupBy("block", "shard").applyInArrow(search, f"query_id {kind}, vec_id {kind}, low double, high double"), "search-candidates")
-    by_high = Window.partitionBy("query_id").orderBy("high", "vec_id")
-    edges = found.withColumn("place", F.row_number().over(by_high)).where(F.col("place") <= k).groupBy("query_id").agg(F.max("high").alias("edge"), F.count("*").alias("places"))
-    close = found.join(edges.withColumnRenamed("query_id", "edge_id"), F.col("query_id") == F.col("edge_id")).where((F.col("low") <= F.col("edge")) | (F.col("places") < k)).select("query_id", F.col("vec_id").alias("near_id"))
+    found = kept(dealt.groupBy("block", "shard").applyInArrow(search, f"query_id {kind}, far array<double>, vec_id array<{kind}>, low array<double>"), "search-candidates")
+    by_far = Window.partitionBy("query_id").orderBy("far")
+    furthest = found.select("query_id", F.explode("far").alias("far")).withColumn("place", F.row_number().over(by_far)).where(F.col("place") <= k)
+    edges = furthest.groupBy("query_id").agg(F.when(F.count("*") == k, F.max("far")).otherwise(float("inf")).alias("edge"))
+    within = F.filter(F.arrays_zip("vec_id", "low"), lambda x: x["low"] <= F.col("edge"))
+    close = found.join(edges, "query_id").select("query_id", F.explode(within).alias("near")).select("query_id", F.col("near.vec_id").alias("near_id"))
     pairs = close.join(points.withColumnRenamed("vector", "near"), F.col("near_id") == F.col("vec_id")).select("query_id", "near_id", "near").join(asked, F.col("query_id") == F.col("vec_id"))
     squares = F.zip_with("vector", "near", lambda a, b: (a - b) * (a - b))
     scored = pairs.select("query_id", F.col("near_id").alias("vec_id"), F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("score"))
