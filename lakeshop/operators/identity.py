@@ -28,12 +28,13 @@ from lakeshop.functions.text import (
     clean_phone,
     name_address_key,
 )
+from lakeshop.functions.graph import components
 from lakeshop.operators.orders import latest_documents
 from lakeshop.operators.similarity import similar_pairs
 from lakeshop.session import ensure_checkpoint_dir
 
 MAX_HOLDERS = 20
-MAX_ROUNDS = 50
+MAX_ROUNDS = 60
 LINK_TYPES = ("loyalty_id", "email", "phone")
 
 
@@ -44,10 +45,6 @@ def docs_schema():
     return MARKET_ORDERS
 
 
-class StitchingDidNotConverge(RuntimeError):
-    """Connected components needed more rounds than allowed."""
-
-
 # Value left by erasure; it identifies nobody and must never link records.
 REDACTED = "REDACTED"
 
@@ -117,32 +114,14 @@ def linking_identifiers(identifiers: DataFrame, max_holders: int = MAX_HOLDERS)
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Component of every node of a bipartite node-group graph.
-
-    `edges` has columns `node` and `group` (a record and an identifier).
-    Each round moves the smallest label from nodes to their groups and back;
-    labels only decrease, so the loop stops when a round changes nothing.
-    Each round's labels are checkpointed to the shared checkpoint folder,
-    cutting lineage so a lost executor recomputes one round, not all.
-    Returns `node`, `component` (the smallest node label in it).
+    """Component of every node of a bipartite node-group graph: `node`, `component` (the smallest node label in it).
+
+    `edges` has columns `node` and `group` (a record and an identifier).  The
+    rounds grow with the logarithm of the longest chain.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select("node", "group").distinct().checkpoint()
-    labels = e.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        group_min = e.join(labels, "node").groupBy("group").agg(F.min("component").alias("_gmin"))
-        pushed = e.join(group_min, "group").groupBy("node").agg(F.min("_gmin").alias("_nmin"))
-        new_labels = (
-            labels.join(pushed, "node", "left")
-            .select("node", F.least("component", F.coalesce("_nmin", "component")).alias("component"), (F.col("_nmin") < F.col("component")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = new_labels.where("_changed").limit(1).count()
-        labels = new_labels.drop("_changed")
-        if changed == 0:
-            return labels
-    raise StitchingDidNotConverge(f"identity stitching did not converge within {max_rounds} rounds")
+    marked = edges.select(F.concat(F.lit("n"), "node").alias("node"), F.concat(F.lit("z"), "group").alias("group"))
+    found = components(marked, max_rounds).where(F.col("node").startswith("n"))  # records sort before identifiers
+    return found.select(F.substring("node", 2, 1 << 30).alias("node"), F.substring("component", 2, 1 << 30).alias("component"))
 
 
 def all_records(users: DataFrame, docs: DataFrame) -> DataFrame:
@@ -409,7 +388,9 @@ def assign_master_ids(
         .agg(F.min(F.struct("trust_rank", "master_user_id")).alias("_am"))
         .select("_fuzzy_user", F.col("_am.master_user_id").alias("_fuzzy"))
     )
-    fuzzy_master = fuzzy_best.join(account_master, "_fuzzy_user", "left").select("source", "record_id", "_fuzzy")
+    # An account that holds no identifier in the graph has the master minted from its own id.
+    minted = salted_id(salt, F.lit("user_id"), F.col("_fuzzy_user").cast("string"))
+    fuzzy_master = fuzzy_best.join(account_master, "_fuzzy_user", "left").select("source", "record_id", F.coalesce("_fuzzy", minted).alias("_fuzzy"))
     own_key = F.when(F.col("source") == "users", F.lit("user_id")).otherwise(F.lit("mp_order_id"))
     out = step.join(fuzzy_master, ["source", "record_id"], "left")
     return out.select(
