@@ -69,18 +69,36 @@ def _latest_raw(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct("ingestion_timestamp", *[c for c in cols if c.endswith("_at")])).alias("_r")).select(*keys, "_r.*")
 
 
+def redacted_raw(spark: SparkSession, bronze: str) -> dict[str, DataFrame]:
+    """The raw tables with personal data, every erase request landed beside them applied.
+
+    Accounts, their change feed, the shipping addresses of their orders, and
+    marketplace documents under any e-mail that they ever had.
+    """
+    users, changes = (spark.read.parquet(f"{bronze}/{name}") for name in ("shop_users", "user_changes"))
+    erased = G.erased_accounts(users, _raw(spark, bronze, "erasure_requests"))
+    held = users.select("user_id", "email").union(changes.select("user_id", "email")).join(erased, "user_id")
+    emails = held.select(clean_email("email").alias("email")).where(F.col("email").isNotNull())
+    return {
+        "shop_users": G.anonymize(users, erased).drop("erased"),
+        "user_changes": G.anonymize(changes, erased).drop("erased"),
+        "shop_orders": G.anonymize(spark.read.parquet(f"{bronze}/shop_orders"), erased, pii_cols=["shipping_address"]).drop("erased"),
+        "market_orders": G.redact_documents(spark.read.parquet(f"{bronze}/market_orders"), emails),
+    }
+
+
 def build_silver(spark: SparkSession, bronze: str, out: str, salt: str = DEFAULT_SALT) -> None:
     """Clean, resolve identity, unify and merge the whole raw layer into the conformed layer.
 
-    The erase requests landed in the raw layer are reapplied to the accounts
-    first, so replaying an unredacted raw layer never restores erased data;
-    redacted values never act as identifiers.
+    The erase requests landed in the raw layer are reapplied to everything that
+    holds personal data first, so replaying an unredacted raw layer never
+    restores erased data; redacted values never act as identifiers.
     """
-    raw_users = _latest_raw(spark.read.parquet(f"{bronze}/shop_users"), ["user_id"]).drop("ingestion_timestamp")
-    raw_orders = _latest_raw(spark.read.parquet(f"{bronze}/shop_orders"), ["order_id"]).drop("ingestion_timestamp")
-    raw_docs = spark.read.parquet(f"{bronze}/market_orders").drop("ingestion_timestamp").distinct()
-    raw_lines = spark.read.parquet(f"{bronze}/order_lines").drop("ingestion_timestamp")
-    users = G.erase_users(raw_users, _raw(spark, bronze, "erasure_requests")).drop("erased")
+    raw = redacted_raw(spark, bronze)
+    users = _latest_raw(raw["shop_users"], ["user_id"]).drop("ingestion_timestamp")
+    raw_orders = _latest_raw(raw["shop_orders"], ["order_id"]).drop("ingestion_timestamp")
+    raw_docs = raw["market_orders"].drop("ingestion_timestamp").distinct()
+    raw_lines = _raw(spark, bronze, "order_lines")
     graph, masters = I.identity_graph(users, raw_docs, salt)
     graph.write.parquet(f"{out}/identity_graph")
     I.users_cleansed(users, masters).write.parquet(f"{out}/users_cleansed")
@@ -97,14 +115,15 @@ def _raw(spark: SparkSession, bronze: str, name: str) -> DataFrame:
 
 def build_gold(spark: SparkSession, bronze: str, silver: str, out: str, run_time: _dt.datetime | None = None) -> None:
     """Dimensions, then facts, then risk scores and inventory tables, from the raw and conformed layers."""
-    users = _latest_raw(spark.read.parquet(f"{bronze}/shop_users"), ["user_id"]).drop("ingestion_timestamp")
-    orders = _latest_raw(spark.read.parquet(f"{bronze}/shop_orders"), ["order_id"]).drop("ingestion_timestamp")
-    changes = _raw(spark, bronze, "user_changes")
+    raw = redacted_raw(spark, bronze)
+    users = _latest_raw(raw["shop_users"], ["user_id"]).drop("ingestion_timestamp")
+    orders = _latest_raw(raw["shop_orders"], ["order_id"]).drop("ingestion_timestamp")
+    changes = raw["user_changes"].drop("ingestion_timestamp")
     user_masters = spark.read.parquet(f"{silver}/user_masters")
     dim_users = U.scd2_versions(users, changes, user_masters)
     write_partitioned(dim_users, f"{out}/dim_users", "last_updated", "month", part_col="last_updated_month", mode="errorifexists")
     dim_products = ST.build_dim_products(_raw(spark, bronze, "shop_products"))
-    dim_stores = ST.build_dim_stores(_raw(spark, bronze, "shop_stores"))
+    dim_stores = ST.build_dim_stores(_latest_raw(spark.read.parquet(f"{bronze}/shop_stores"), ["store_id"]).drop("ingestion_timestamp"))
     assert_unique(spark.read.parquet(f"{out}/dim_users"), ["user_key"], "user dimension")
     assert_unique(dim_products, ["product_key"], "product dimension")
     assert_unique(dim_stores, ["store_key"], "store dimension")
@@ -140,20 +159,14 @@ def redact_bronze(spark: SparkSession, bronze: str, out: str, at: _dt.datetime |
     raw payloads and every version of the user dimension.  The input layer
     is never overwritten while it is read.
     """
-    users = spark.read.parquet(f"{bronze}/shop_users")
-    requests = _raw(spark, bronze, "erasure_requests")
-    erased = G.erased_accounts(users, requests)
-    emails = users.join(erased, "user_id").select(clean_email("email").alias("email")).where(F.col("email").isNotNull())
-    G.anonymize(users, erased).drop("erased").write.parquet(f"{out}/shop_users")
-    G.anonymize(spark.read.parquet(f"{bronze}/user_changes"), erased).drop("erased").write.parquet(f"{out}/user_changes")
-    G.anonymize(spark.read.parquet(f"{bronze}/shop_orders"), erased, pii_cols=["shipping_address"]).drop("erased").write.parquet(
-        f"{out}/shop_orders"
-    )
-    G.redact_documents(spark.read.parquet(f"{bronze}/market_orders"), emails).write.parquet(f"{out}/market_orders")
+    redacted = redacted_raw(spark, bronze)
+    for name, rows in redacted.items():
+        rows.write.parquet(f"{out}/{name}")
     for name in BRONZE_SOURCES:
-        if name not in ("shop_users", "user_changes", "shop_orders", "market_orders"):
+        if name not in redacted:
             spark.read.parquet(f"{bronze}/{name}").write.parquet(f"{out}/{name}")
-    return G.erasure_audit_log(_latest_raw(users, ["user_id"]).drop("ingestion_timestamp"), requests, at)
+    users = _latest_raw(spark.read.parquet(f"{bronze}/shop_users"), ["user_id"]).drop("ingestion_timestamp")
+    return G.erasure_audit_log(users, _raw(spark, bronze, "erasure_requests"), at)
 
 
 def bronze_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:

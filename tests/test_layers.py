@@ -31,3 +31,22 @@ def test_erasure_leaves_no_personal_data_and_keeps_revenue(spark, sf001):
     leaked = [s for s in secrets if len(s) > 6 and any(s in p for p in payloads)]
     assert not leaked
     assert "REDACTED" not in graph_values and "redacted" not in graph_values
+
+
+def test_plain_runs_leave_no_erased_data_and_a_second_load_still_builds(spark, data_root):
+    small = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="lakeshop-layers-")
+    L.build_bronze(spark, small, f"{root}/bronze")
+    L.build_bronze(spark, small, f"{root}/bronze")
+    L.build_silver(spark, f"{root}/bronze", f"{root}/silver")
+    L.build_gold(spark, f"{root}/bronze", f"{root}/silver", f"{root}/gold")
+    users, requests = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("shop_users", "erasure_requests"))
+    erased = [r.user_id for r in L.G.erased_accounts(users, requests).collect()]
+    assert erased
+    versions = spark.read.parquet(f"{root}/gold/dim_users").where(F.col("user_id").isin(erased)).collect()
+    assert versions and all(v in (None, "REDACTED") for r in versions for v in (r.email, r.phone_number, r.name, r.loyalty_id))
+    emails = {r.email.strip().lower() for r in users.where(F.col("user_id").isin(erased)).collect() if r.email and r.email.strip()}
+    assert emails
+    assert not emails & {r.identifier_value for r in spark.read.parquet(f"{root}/silver/identity_graph").collect()}
+    payloads = [r.raw_payload.lower() for r in spark.read.parquet(f"{root}/silver/orders_unified").select("raw_payload").collect()]
+    assert not [e for e in emails if any(e in p for p in payloads)]
