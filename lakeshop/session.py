@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution (coalescing
@@ -28,6 +29,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
     builder = builder.config("spark.driver.memory", os.environ.get("LAKESHOP_DRIVER_MEMORY", "16g"))
+    if not SparkConf().get("spark.checkpoint.dir", None):  # it cannot be set once the session runs
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lakeshop-checkpoints-"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
@@ -51,7 +54,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
         configured = tempfile.mkdtemp(prefix="lakeshop-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

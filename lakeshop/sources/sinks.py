@@ -52,8 +52,8 @@ def write_partitioned(
 ) -> list[str]:
     """Write partitioned by a derived time column and optional extra columns.
 
-    Rows are hash-repartitioned on the partition columns first, so every
-    partition value is written by one task.  Queries must filter the derived
+    Rows are brought together by partition value first, which keeps files few;
+    a value with many rows is split over several tasks.  Queries must filter the derived
     column for Parquet partition pruning.  Returns the partition columns.
     """
     parts: list[str] = []
@@ -62,7 +62,7 @@ def write_partitioned(
         df = df.withColumn(part_col, partition_value(time_col, grain))
         parts.append(part_col)
     parts += list(by or [])
-    writer_df = df.repartition(*parts) if parts else df
+    writer_df = df.hint("rebalance", *parts) if parts else df
     writer = writer_df.write.format(format).mode(mode)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))

@@ -7,7 +7,6 @@ environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -17,8 +16,6 @@ from lakeshop.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=4, app="lakeshop-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lakeshop-test-ckpt-"))
     yield session
 
 
