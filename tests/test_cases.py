@@ -34,26 +34,29 @@ def t(day, hour, minute=0, second=0):
 
 
 def sample(spark):
-    """Two accounts, three relational orders, two marketplace documents (made-up people)."""
+    """Three accounts, four relational orders and three marketplace documents (people, orders and amounts are made up)."""
     users = spark.createDataFrame(
         [
-            (1, "Budi@Mail.test ", "0812 3456", "Budi  Santoso", "loy-1", "Jl. Satu 1", t(1, 8), t(1, 8)),
-            (2, "sari@mail.test", None, "Sari", None, "Jl. Dua 2", t(1, 9), t(1, 9)),
+            (11, "Wulan@Kotak.test ", "0857 7100", "Wulan  Pertiwi", "gold-7", "Gang Melati 4", t(8, 6, 40), t(8, 6, 40)),
+            (12, "raka@kotak.test", None, "Raka", None, "Jl. Pelabuhan 31", t(9, 20, 5), t(9, 20, 5)),
+            (13, None, None, "Dewi", None, None, t(10, 1), t(10, 1)),
         ],
         SHOP_USERS,
     )
     orders = spark.createDataFrame(
         [
-            (101, 1, "web", t(2, 10), Decimal("150000.00"), None, "Jl. Satu 1", t(2, 10)),
-            (102, 1, "pos", t(2, 15), Decimal("120000.00"), "ST-1", None, t(2, 15)),
-            (103, 2, "marketplace", t(3, 9, 30), Decimal("200000.00"), None, "Jl. Dua 2", t(3, 9, 30)),
+            (7340, 11, "pos", t(12, 8, 15), Decimal("61500.00"), "ST-9", None, t(12, 8, 15)),
+            (7352, 11, "web", t(13, 7, 45), Decimal("88250.00"), None, "Gang Melati 4", t(14, 2)),
+            (7361, 12, "marketplace", t(17, 21, 10), Decimal("43000.00"), None, "Jl. Pelabuhan 31", t(17, 21, 10)),
+            (7377, 11, "pos", t(20, 12), Decimal("12250.00"), "ST-9", None, t(20, 12)),
         ],
         SHOP_ORDERS,
     )
     docs = spark.createDataFrame(
         [
-            ("TP-1", "sarii@mail.test", "tokopedia", "Kemeja", t(5, 11), 210000.0, "Sari", "Jl. Dua 2", None, t(5, 12)),
-            ("SH-1", " BUDI@mail.test", "shopee", "Sepatu", t(6, 14, 20), 350000.0, "Budi", "Jl. Satu 1", "[]", t(6, 15)),
+            ("doc-a", " WULAN@kotak.test", "shopee", "Payung lipat", t(15, 4, 30), 57900.0, "Wulan", "Gang Melati 4", "[]", t(15, 5)),
+            ("doc-b", "raka.other@kotak.test", "tokopedia", "Senter", t(18, 17), 34600.0, "Raka", "Jl. Pelabuhan 31", None, t(18, 19)),
+            ("doc-c", None, "tokopedia", "Tikar", t(22, 9), 75100.0, None, None, None, t(22, 9, 30)),
         ],
         MARKET_ORDERS,
     )
@@ -62,30 +65,30 @@ def sample(spark):
 
 def test_web_filter_is_exact(spark):
     _, orders, _ = sample(spark)
-    extra = spark.createDataFrame([(104, 1, "WEB", t(4, 1), None, None, None, t(4, 1)), (105, 1, "web ", t(4, 2), None, None, None, t(4, 2))], SHOP_ORDERS)
-    assert [r.order_id for r in O.filter_channel(orders.unionByName(extra)).collect()] == [101]
+    extra = spark.createDataFrame([(7400, 11, "WEB", t(24, 1), None, None, None, t(24, 1)), (7401, 11, "web ", t(24, 2), None, None, None, t(24, 2))], SHOP_ORDERS)
+    assert [r.order_id for r in O.filter_channel(orders.unionByName(extra)).collect()] == [7352]
 
 
 def test_unified_orders_and_customer_spend(spark):
     users, orders, docs = sample(spark)
     lines = spark.createDataFrame([], ORDER_LINES)
     unified = O.unify_orders(orders, docs, lines, users)
-    assert unified.count() == 5
-    assert unified.agg(F.sum("total_amount")).first()[0] == Decimal("1030000.00")
-    spend = R.avg_order_value(orders).where("user_id = 1").first().avg_order_value
-    assert round(spend, 2) == 135000.00
+    assert unified.count() == 7
+    assert unified.agg(F.sum("total_amount")).first()[0] == Decimal("372600.00")
+    spend = R.avg_order_value(orders).where("user_id = 11").first().avg_order_value
+    assert round(spend, 2) == 54000.00
     c360 = {r.user_id: r for r in __import__("lakeshop.operators.sales", fromlist=["x"]).customer_360(
         users, orders, docs, spark.createDataFrame([], "event_id string, user_id bigint, event_ts timestamp")
     ).collect()}
-    assert c360[1].orders == 2 and c360[1].marketplace_orders == 1
-    assert list(c360[1].channels) == ["marketplace_shopee", "pos", "web"]
-    assert c360[2].marketplace_orders == 0
+    assert c360[11].orders == 3 and c360[11].marketplace_orders == 1
+    assert list(c360[11].channels) == ["marketplace_shopee", "pos", "web"]
+    assert c360[12].marketplace_orders == 0
 
 
 def test_order_frequency_counts_bounds(spark):
     _, orders, _ = sample(spark)
     got = {r.order_id: r.order_frequency_24h for r in R.order_frequency_24h(orders).collect()}
-    assert got == {101: 1, 102: 2, 103: 1}
+    assert got == {7340: 1, 7352: 2, 7361: 1, 7377: 1}
     edge = spark.createDataFrame(
         [(1, 7, "web", t(10, 10), None, None, None, t(10, 10)), (2, 7, "web", t(11, 10), None, None, None, t(11, 10)),
          (3, 7, "pos", t(11, 10), None, None, None, t(11, 10))],
@@ -106,15 +109,15 @@ def test_event_velocity_window_bounds(spark):
     feed = _feed(
         spark,
         [
-            (t(2, 9, 59), 1, '{"event_id":"e1","user_id":1,"timestamp":"2024-01-02T09:59:00","event_type":"view_product"}'),
-            (t(2, 10), 1, '{"event_id":"e2","user_id":"1","timestamp":"2024-01-02T10:00:00Z","event_type":"click"}'),
-            (t(2, 9, 50), 1, '{"event_id":"e3","user_id":1,"timestamp":"2024-01-02T09:50:00.000Z","event_type":"click"}'),
-            (t(2, 9, 51), 1, '{"event_id":"e3","user_id":1,"timestamp":"2024-01-02T09:50:00.000Z","event_type":"click"}'),
-            (t(2, 9, 55), None, "not json"),
+            (t(13, 7, 44), 11, '{"event_id":"e1","user_id":11,"timestamp":"2024-01-13T07:44:00","event_type":"view_product"}'),
+            (t(13, 7, 45), 11, '{"event_id":"e2","user_id":"11","timestamp":"2024-01-13T07:45:00Z","event_type":"click"}'),
+            (t(13, 7, 35), 11, '{"event_id":"e3","user_id":11,"timestamp":"2024-01-13T07:35:00.000Z","event_type":"click"}'),
+            (t(13, 7, 36), 11, '{"event_id":"e3","user_id":11,"timestamp":"2024-01-13T07:35:00.000Z","event_type":"click"}'),
+            (t(13, 7, 40), None, "not json"),
         ],
     )
     got = {r.order_id: r.event_velocity_10m for r in R.event_velocity_10m(orders, valid_events(feed)).collect()}
-    assert got[101] == 2
+    assert got[7352] == 2
 
 
 def test_minutes_to_first_purchase_floor_and_null(spark):
@@ -168,6 +171,14 @@ def test_identity_chain_of_three_and_shared_phone(spark):
     assert comps["100"] == ("u:100", 1)
 
 
+def test_long_identity_chains_join(spark):
+    for length in (60, 1000):  # each account shares its e-mail with the one before and its phone with the next
+        rows = [(i, f"m{i // 2}@x.test", f"08{9000 + (i + 1) // 2}", None, None, None, t(1, 1), t(1, 1)) for i in range(length)]
+        users, docs = spark.createDataFrame(rows, SHOP_USERS), spark.createDataFrame([], MARKET_ORDERS)
+        ids = I.extract_identifiers(users, docs, include_name_address=False)
+        assert {r.component_id for r in I.record_components(ids, I.all_records(users, docs)).collect()} == {"u:0"}
+
+
 def test_scd2_change_to_null_and_same_instant(spark):
     users = spark.createDataFrame([(1, "a@x.test", None, "Ann", None, None, t(1, 0), t(1, 0))], SHOP_USERS)
     changes = spark.createDataFrame(
@@ -195,15 +206,15 @@ def test_scd2_change_to_null_and_same_instant(spark):
 def test_erasure_redacts_and_keeps_rows(spark):
     users, _, _ = sample(spark)
     reqs = spark.createDataFrame(
-        [(1, None, " budi@MAIL.test", t(9, 0), "Erase "), (2, 1, None, t(9, 1), "erase"), (3, 99, None, t(9, 2), "erase")], ERASURE_REQUESTS
+        [(1, None, " wulan@KOTAK.test", t(25, 0), "Erase "), (2, 11, None, t(9, 1), "erase"), (3, 99, None, t(9, 2), "erase")], ERASURE_REQUESTS
     )
     out = {r.user_id: r for r in G.erase_users(users, reqs).collect()}
-    assert out[1].erased and out[1].email == "REDACTED" and out[1].name == "REDACTED"
-    assert not out[2].erased and out[2].email == "sari@mail.test"
+    assert out[11].erased and out[11].email == "REDACTED" and out[11].name == "REDACTED"
+    assert not out[12].erased and out[12].email == "raka@kotak.test"
     twice = G.erase_users(G.erase_users(users, reqs).drop("erased"), reqs).drop("erased")
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, G.erase_users(users, reqs).drop("erased").collect()))
     log = {(r.request_id, r.user_id): r.fields_redacted for r in G.erasure_audit_log(users, reqs).collect()}
-    assert log == {(1, 1): 5, (2, 1): 5, (3, None): 0}
+    assert log == {(1, 11): 5, (2, 11): 5, (3, None): 0}
 
 
 def test_two_level_previous_values_equal_a_plain_lag(spark, sf001):
