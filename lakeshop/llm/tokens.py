@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-BATCH_BYTES = 12 << 20
-REMEMBERED_PIECES = 500_000
+BATCH_BYTES = 16 << 20
+REMEMBERED_PIECES = 1_000_000
 #: A character that is neither space nor control, then a space or line feed: a new token starts at the latter.
 _BOUNDARY = r"([^\s\pZ\pC])([ \n])"
 _BOUNDARY_PY = re.compile(r"(?<=[\w.,;:!?])[ \n]")
@@ -75,8 +75,8 @@ class PieceEncoder:
         pool, first = np.frombuffer(b"".join(values), "<u4"), np.cumsum(sizes) - sizes
         size = sizes[place]
         ends = np.cumsum(size)
-        total = int(ends[-1]) if len(ends) else 0
-        at = np.arange(total, dtype="i8") + np.repeat(first[place] - (ends - size), size)
+        at = np.repeat((first[place] - (ends - size)).astype("i4"), size)
+        at += np.arange(len(at), dtype="i4")
         piece_end = np.concatenate(([0], ends))
         return pool[at], piece_end[np.cumsum(per_text)]
 
