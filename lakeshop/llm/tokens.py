@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 
 BATCH_BYTES = 16 << 20
 REMEMBERED_PIECES = 1_000_000
+#: Pieces encoded in one call to the tokenizer, with a special token between them.
+JOINED_PIECES = 100
 #: A character that is neither space nor control, then a space or line feed: a new token starts at the latter.
 _BOUNDARY = r"([^\s\pZ\pC])([ \n])"
 _BOUNDARY_PY = re.compile(r"(?<=[\w.,;:!?])[ \n]")
@@ -37,6 +39,31 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.keep_ids = keep_ids
         self.known: dict[str, int | bytes] = {}
+        self.divider_id, self.divider = next(
+            ((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word)),
+            (-1, None),
+        )
+
+    def _values(self, pieces: list[str], joined: int) -> Iterator[int | bytes]:
+        """The number of tokens or the ids of each piece, encoding `joined` pieces at a time.
+
+        Tokenizers treat the text on either side of a special token apart, so
+        a row of pieces with one between them costs a single call.
+        """
+        groups = [pieces[i : i + joined] for i in range(0, len(pieces), joined)]
+        texts = pieces if joined == 1 else [self.divider.join(g) for g in groups]
+        for group, encoding in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoding.ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == self.divider_id) if joined > 1 else [], len(ids)).astype("i8")
+            if len(ends) != len(group):  # a piece itself holds the special token
+                yield from self._values(group, joined=1)
+                continue
+            starts = np.append(0, ends[:-1] + 1)
+            if self.keep_ids:
+                raw = ids.tobytes()
+                yield from (raw[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist()))
+            else:
+                yield from (ends - starts).tolist()
 
     def look_up(self, pieces: list[str]) -> list:
         """For each distinct piece its number of tokens, or its ids as little-endian 32-bit bytes."""
@@ -45,11 +72,7 @@ class PieceEncoder:
         new = [p for p in pieces if p not in self.known]
         for i in range(0, len(new), 20_000):
             part = new[i : i + 20_000]
-            encoded = self.tokenizer.encode_batch(part, add_special_tokens=False)
-            if self.keep_ids:
-                self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(part, encoded))
-            else:
-                self.known.update((p, len(e)) for p, e in zip(part, encoded))
+            self.known.update(zip(part, self._values(part, JOINED_PIECES if self.divider else 1)))
         return [self.known[p] for p in pieces]
 
     def _pieces(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
