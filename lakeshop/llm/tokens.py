@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,35 @@ BATCH_BYTES = 16 << 20
 REMEMBERED_PIECES = 1_000_000
 #: Pieces encoded in one call to the tokenizer, with a special token between them.
 JOINED_PIECES = 100
-#: A character that is neither space nor control, then a space or line feed: a new token starts at the latter.
-_BOUNDARY = r"([^\s\pZ\pC])([ \n])"
 _BOUNDARY_PY = re.compile(r"(?<=[\w.,;:!?])[ \n]")
-_MARK = "\x00"
+
+
+@cache
+def _closing() -> np.ndarray:
+    """For each code point below 65,536 whether a token may end there: all but spaces, controls and unassigned ones."""
+    return np.array([unicodedata.category(chr(c))[0] not in "ZC" for c in range(1 << 16)])
+
+
+def cut_at_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Pieces of all texts in a row, and how many each text has.
+
+    A piece begins at a space or line feed that follows neither a space nor a
+    control character.  The pieces are views of the same bytes.
+    """
+    bounds = np.frombuffer(texts.buffers()[1], "i4")[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", "u1")[: bounds[-1]]
+    at = np.flatnonzero((data == 0x20) | (data == 0x0A))
+    at = at[at >= max(3, bounds[0])]  # nothing is lost by leaving a text's first bytes together
+    last, second, third = (data[at - i].astype("i4") for i in (1, 2, 3))
+    point = np.where(last < 0x80, last, np.where(second >= 0xC0, (second & 31) << 6 | last & 63, (third & 15) << 12 | (second & 63) << 6 | last & 63))
+    beyond = (last >= 0x80) & (second < 0xC0) & (third < 0xE0)  # characters of four bytes
+    starts = np.zeros(len(data) + 1, bool)
+    starts[at[_closing()[point] & ~beyond]] = True
+    starts[bounds] = False
+    inner = np.flatnonzero(starts)
+    cuts = np.sort(np.concatenate([bounds, inner]).astype("i4"), kind="stable")
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2] or pa.py_buffer(b""))
+    return pieces, np.diff(np.searchsorted(inner, bounds)) + 1
 
 
 class PieceEncoder:
@@ -77,12 +104,9 @@ class PieceEncoder:
 
     def _pieces(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
         """Looked-up values of the distinct pieces, each piece's place among them, and the pieces per text."""
-        if pc.any(pc.match_substring(texts, _MARK)).as_py():  # the mark itself occurs: these texts stay whole
-            lists = pa.array([[t] if _MARK in t else re.sub(r"(?<=\w)(?=[ \n])", _MARK, t).split(_MARK) for t in texts.to_pylist()], pa.list_(pa.string()))
-        else:
-            lists = pc.split_pattern(pc.replace_substring_regex(texts, _BOUNDARY, "\\1" + _MARK + "\\2"), _MARK)
-        coded = lists.flatten().dictionary_encode()
-        return self.look_up(coded.dictionary.to_pylist()), coded.indices.to_numpy(), pc.list_value_length(lists).to_numpy()
+        pieces, per_text = cut_at_words(texts)
+        coded = pieces.dictionary_encode()
+        return self.look_up(coded.dictionary.to_pylist()), coded.indices.to_numpy(), per_text
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """Tokens of each text."""
