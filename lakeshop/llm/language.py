@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,19 +88,21 @@ def clustered(vectors: np.ndarray, clusters: int, rounds: int = 15) -> np.ndarra
 
 
 def training_rows(labelled: DataFrame, per_language: int) -> DataFrame:
-    """`lang` and `text` of about `per_language` documents of each language, chosen by the hash of their doc_id."""
-    turn = F.xxhash64("doc_id")
-    order = Window.partitionBy("lang").orderBy("turn")
-    first = labelled.where("lang is not null").select("lang", turn.alias("turn")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    limits = first.groupBy("lang").agg(F.max("turn").alias("limit")).collect()  # one row per language
+    """`lang` and `text` of about `per_language` documents of each language, chosen by a hash of doc_id and text.
+
+    Each language is sampled at its own rate, so no language is sorted or
+    gathered as a whole.  Twice the expected number of rows is a hard bound.
+    """
+    sizes = labelled.where("lang is not null").groupBy("lang").count().collect()  # one row per language
+    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 53)) / float(1 << 53)
     chosen = F.lit(False)
-    for row in limits:
-        chosen = chosen | ((F.col("lang") == row.lang) & (turn <= row.limit))
-    return labelled.where(chosen).select("lang", "text").limit(per_language * max(1, len(limits)))
+    for row in sizes:
+        chosen = chosen | ((F.col("lang") == row["lang"]) & (turn < per_language / row["count"]))
+    return labelled.where(chosen).select("lang", "text").limit(2 * per_language * max(1, len(sizes)))
 
 
 def train(labelled: DataFrame, per_language: int = 400, clusters: int = 4, least_cosine: float = 0.05) -> LanguageModel:
-    """Fit centroids on a bounded sample: at most about `per_language` documents of each language.
+    """Fit centroids on a bounded sample: about `per_language` documents of each language.
 
     `labelled` has `doc_id`, `text` and `lang`.  Only the samples' n-gram
     counts reach the driver.  Documents further than `least_cosine` from every
