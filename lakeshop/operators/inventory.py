@@ -165,3 +165,22 @@ def stock_snapshot_diff(snapshots: DataFrame, d1: _dt.date | str, d2: _dt.date |
         .when(F.col("old_qty") != F.col("new_qty"), "update")
     )
     return j.select(*PAIR, change.alias("change_type"), "old_qty", "new_qty").where(F.col("change_type").isNotNull())
+
+
+def stock_reorder_alerts(snapshots: DataFrame, lines: DataFrame, orders: DataFrame, lead_time: int = 30) -> DataFrame:
+    """Store-product pairs whose current stock is below their average daily POS sales over `lead_time` days.
+
+    The average runs over the calendar days (UTC) from the store's first to its
+    last POS order, days without sales included.  The comparison is on whole
+    numbers, so a stock equal to the reorder level never alerts.
+    """
+    pos = orders.where(channel_of_source("source") == "pos")
+    day = F.to_date("created_at")
+    days = pos.groupBy("store_id").agg((F.date_diff(F.max(day), F.min(day)) + 1).alias("_days"))
+    units = pos_sales(lines, orders).groupBy(*PAIR).agg(F.sum("quantity").alias("_units"))
+    stock = current_stock(snapshots).join(days, "store_id", "left").join(units, PAIR, "left")
+    stock = stock.withColumn("units_sold", F.coalesce("_units", F.lit(0)).cast("bigint")).withColumn("_days", F.coalesce("_days", F.lit(1)))
+    average = F.col("units_sold") / F.col("_days")
+    return stock.where(F.col("stock_qty").cast("bigint") * F.col("_days") < F.col("units_sold") * lead_time).select(
+        *PAIR, "snapshot_time", "stock_qty", "units_sold", average.alias("avg_daily_sales"), (average * lead_time).alias("reorder_level")
+    )

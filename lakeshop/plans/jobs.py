@@ -351,6 +351,12 @@ def current_stock(spark: SparkSession, data_dir: str, at: _dt.datetime | None =
     return V.current_stock(snaps, at)
 
 
+def stock_reorder_alerts(spark: SparkSession, data_dir: str, lead_time: int = 30) -> DataFrame:
+    """Store-product pairs that will sell out within the lead time."""
+    snaps, lines, orders = _read(spark, data_dir, "stock_snapshots", "order_lines", "shop_orders")
+    return V.stock_reorder_alerts(snaps, lines, orders, lead_time)
+
+
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change between consecutive counts."""
     (snaps,) = _read(spark, data_dir, "stock_snapshots")
