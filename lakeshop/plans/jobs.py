@@ -110,6 +110,14 @@ def channel_overlap_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.channel_overlap_monthly(O.orders_with_customer_email(orders, docs, users))
 
 
+def repeat_purchase_rate(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
+    """Share of customers who order again soon after their first order."""
+    orders, docs = _read(spark, data_dir, "shop_orders", "market_orders")
+    users = apply_user_changes(spark, data_dir)
+    found = I.record_components(I.extract_identifiers(users, docs, include_name_address=False), I.all_records(users, docs))
+    return S.repeat_purchase_rate(S.orders_by_customer(orders, docs, found), within_days)
+
+
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per account across channels."""
     users, orders, docs = _read(spark, data_dir, "shop_users", "shop_orders", "market_orders")

@@ -164,3 +164,30 @@ def test_cascade_gives_every_batch_record_one_master(spark, sf001):
     assert known and all(m in graph_masters for m in known)
     fuzzy = [r.master_user_id for r in out.where(F.col("method") == "fuzzy").collect()]
     assert all(m in graph_masters for m in fuzzy)
+
+
+@pytest.mark.parametrize("which", DIRS)
+def test_repeat_purchase_rate_matches_union_find(spark, request, which):
+    d = request.getfixturevalue(which)
+    users = [r.asDict() for r in jobs.apply_user_changes(spark, d).collect()]
+    docs = brute.table(d, "market_orders")
+    comp, _, _ = brute.components(users, docs)
+    orders: dict = {}
+    for o in brute.table(d, "shop_orders"):
+        if o["user_id"] is not None:
+            customer = comp.get(("users", str(o["user_id"])), (("account", o["user_id"]),))[0]
+            orders.setdefault(customer, []).append((o["created_at"], brute.strip(o["source"]).lower(), str(o["order_id"])))
+    for k, doc in brute.latest_docs(docs).items():
+        email = brute.clean_email(doc["user_email"])
+        if email is not None:
+            component, size = comp[("market", k)]
+            customer = component if size > 1 else ("email", email)
+            orders.setdefault(customer, []).append((doc["order_time"], "marketplace_" + brute.strip(doc["platform"]).lower(), k))
+    want: dict = {}
+    for placed in orders.values():
+        first, *later = sorted(placed)
+        count = want.setdefault((first[0].strftime("%Y-%m"), first[1]), [0, 0])
+        count[0] += 1
+        count[1] += bool(later) and (later[0][0] - first[0]).total_seconds() <= 30 * 86400
+    got = {(r.month, r.source_channel): [r.customers, r.repeat_customers] for r in jobs.repeat_purchase_rate(spark, d).collect()}
+    assert got == want
