@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ BRONZE_SOURCES = {
     "order_lines": None,
     "market_orders": "order_time",
     "stock_snapshots": "snapshot_time",
-    "user_changes": None,
+    "user_changes": "change_id",
     "event_feed": None,
     "shop_products": None,
     "shop_stores": None,
@@ -46,20 +47,46 @@ BRONZE_SOURCES = {
 }
 
 
+# Sources whose column is a sequence number: a load starts after the last one instead of at it.
+SEQUENCES = {"user_changes"}
+MARKS = "source string, time_mark timestamp, sequence_mark bigint"
+
+
+def saved_marks(spark: SparkSession, bronze: str) -> dict:
+    """The greatest mark saved for each source beside the raw tables; none before the first load."""
+    try:
+        saved = spark.read.schema(MARKS).parquet(f"{bronze}/load_marks")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    latest = saved.groupBy("source").agg(F.max("time_mark").alias("time"), F.max("sequence_mark").alias("sequence")).collect()  # one row per source
+    return {r.source: r.sequence if r.source in SEQUENCES else r.time for r in latest}
+
+
 def build_bronze(spark: SparkSession, data_dir: str, out: str, marks: dict | None = None, run_time: _dt.datetime | None = None) -> dict:
-    """Read, stamp and append each source to the raw layer under `out`; returns the new marks."""
-    marks = dict(marks or {})
+    """Read, stamp and append each source to the raw layer under `out`; returns the new marks.
+
+    Sources with a change time or sequence are read from the mark that the
+    last load saved (or from `marks`).  The new mark is taken first and bounds
+    the rows loaded, so rows arriving meanwhile wait for the next load.  Marks
+    are saved last: after a failed load the next one reads the same rows again.
+    """
+    marks = saved_marks(spark, out) if marks is None else marks
     new_marks = {}
     for name, column in BRONZE_SOURCES.items():
         src = read_source(spark, data_dir, name)
         if column is None:
             rows = B.ingest_all(src, run_time)
         else:
-            rows = B.ingest_since(src, column, marks.get(name), run_time)
+            ingest = B.ingest_after_sequence if name in SEQUENCES else B.ingest_since
+            rows = ingest(src, column, marks.get(name), run_time)
+            new_marks[name] = mark = B.new_mark(rows, column, marks.get(name))
+            if mark is not None:
+                rows = rows.where(F.col(column).isNull() | (F.col(column) <= F.lit(mark)))
         rows.write.mode("append").parquet(f"{out}/{name}")
-        if column is not None:
-            # The mark comes from this load's increment (a filtered source scan), never from the whole raw table.
-            new_marks[name] = B.new_mark(rows, column, marks.get(name))
+    saved = [(name, None, mark) if name in SEQUENCES else (name, mark, None) for name, mark in new_marks.items()]
+    spark.createDataFrame(saved, MARKS).coalesce(1).write.mode("append").parquet(f"{out}/load_marks")
     return new_marks
 
 
@@ -110,7 +137,12 @@ def build_silver(spark: SparkSession, bronze: str, out: str, salt: str = DEFAULT
 
 
 def _raw(spark: SparkSession, bronze: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{bronze}/{name}").drop("ingestion_timestamp")
+    """A raw table; of a source that every load copies in full, only the latest copy."""
+    rows = spark.read.parquet(f"{bronze}/{name}")
+    if BRONZE_SOURCES[name] is None:
+        latest = rows.agg(F.max("ingestion_timestamp").alias("ingestion_timestamp"))  # one row
+        rows = rows.join(F.broadcast(latest), "ingestion_timestamp", "left_semi")
+    return rows.drop("ingestion_timestamp")
 
 
 def build_gold(spark: SparkSession, bronze: str, silver: str, out: str, run_time: _dt.datetime | None = None) -> None:

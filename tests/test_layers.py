@@ -50,3 +50,27 @@ def test_plain_runs_leave_no_erased_data_and_a_second_load_still_builds(spark, d
     assert not emails & {r.identifier_value for r in spark.read.parquet(f"{root}/silver/identity_graph").collect()}
     payloads = [r.raw_payload.lower() for r in spark.read.parquet(f"{root}/silver/orders_unified").select("raw_payload").collect()]
     assert not [e for e in emails if any(e in p for p in payloads)]
+
+
+def test_loads_of_growing_sources_equal_one_load(spark, data_root):
+    small = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="lakeshop-layers-")
+    for name, column in L.BRONZE_SOURCES.items():
+        rows = spark.read.parquet(f"{small}/{name}.parquet")
+        if column is not None:
+            middle = rows.select(F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {'' if column == 'change_id' else 'unix_micros'}({column}))")).first()[0]
+            rows = rows.where((F.col(column) if column == "change_id" else F.unix_micros(column)) < middle)
+        rows.write.parquet(f"{root}/earlier/{name}.parquet")
+    first = L.build_bronze(spark, f"{root}/earlier", f"{root}/grown")
+    second = L.build_bronze(spark, small, f"{root}/grown")
+    assert all(second[name] > mark for name, mark in first.items())
+    assert L.build_bronze(spark, small, f"{root}/grown") == second == L.saved_marks(spark, f"{root}/grown")
+    assert L.build_bronze(spark, small, f"{root}/once") == second
+    for name in ("user_changes", "order_lines", "event_feed", "erasure_requests"):
+        grown, once = (L._raw(spark, f"{root}/{layer}", name) for layer in ("grown", "once"))
+        assert grown.exceptAll(once).isEmpty() and once.exceptAll(grown).isEmpty(), name
+    for layer in ("grown", "once"):
+        L.build_silver(spark, f"{root}/{layer}", f"{root}/{layer}-silver")
+    for name in ("orders_unified", "users_cleansed", "identity_graph"):
+        grown, once = (spark.read.parquet(f"{root}/{layer}-silver/{name}") for layer in ("grown", "once"))
+        assert grown.exceptAll(once).isEmpty() and once.exceptAll(grown).isEmpty(), name
