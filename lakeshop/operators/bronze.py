@@ -6,7 +6,6 @@ import datetime as _dt
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakeshop.sources.readers import next_mark, since_mark, stamp_ingestion
 
@@ -33,8 +32,3 @@ def ingest_all(source: DataFrame, run_time: _dt.datetime | None = None) -> DataF
 def new_mark(loaded: DataFrame, column: str, mark: Any | None) -> Any | None:
     """The mark to record after a load: the greatest value read, or the old mark."""
     return next_mark(loaded, column, mark)
-
-
-def add_ingestion_partition(df: DataFrame) -> DataFrame:
-    """Derive the ingestion day used to partition raw tables."""
-    return df.withColumn("ingestion_date", F.to_date("ingestion_timestamp"))

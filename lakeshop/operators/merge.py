@@ -37,19 +37,6 @@ def merge_upsert(target: DataFrame, batch: DataFrame, keys: list[str], order_col
     return _pick(target.unionByName(batch.select(*target.columns)), keys, order_col, latest=True).select(*target.columns)
 
 
-def apply_cdc(target: DataFrame, changes: DataFrame, keys: list[str], seq_col: str, op_col: str = "op", delete_op: str = "d") -> DataFrame:
-    """Apply a change feed: the last change per key wins; a delete removes the key.
-
-    `changes` carries the target's columns plus `seq_col` and `op_col`.
-    """
-    cols = target.columns
-    last = changes.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in changes.columns if c not in keys]), seq_col).alias("_c"))
-    last = last.select(*keys, "_c.*")
-    kept = target.join(last.select(*keys), keys, "left_anti")
-    upserts = last.where(F.col(op_col) != delete_op).select(*cols)
-    return kept.unionByName(upserts)
-
-
 def as_of(history: DataFrame, keys: list[str], time_col: str, at) -> DataFrame:
     """The latest row per key among rows recorded by `at` (time travel over a row history)."""
     seen = history.where(F.col(time_col) <= F.lit(at).cast("timestamp"))

@@ -70,14 +70,6 @@ def latest_documents(docs: DataFrame, keep: list[str] | None = None) -> DataFram
     )
 
 
-def earliest_documents(docs: DataFrame) -> DataFrame:
-    """Each marketplace document at its earliest `synced_at`."""
-    cols = [c for c in docs.columns if c != "mp_order_id"]
-    return docs.groupBy("mp_order_id").agg(F.min_by(F.struct(*cols), "synced_at").alias("_d")).select(
-        "mp_order_id", "_d.*"
-    )
-
-
 def conform_relational(orders: DataFrame) -> DataFrame:
     """Relational orders in the shared order schema."""
     return orders.select(
