@@ -133,8 +133,11 @@ def export_subject_data(
 
 
 def write_exports(exports: DataFrame, path: str, format: str = "json") -> None:
-    """Write one export folder per request (partitioned by request_id) under a new `path`, as JSON lines or CSV."""
-    writer = exports.repartition("request_id").write.partitionBy("request_id")
+    """Write one export folder per request (partitioned by request_id) under a new `path`, as JSON lines or CSV.
+
+    A request with many records is split over several files.
+    """
+    writer = exports.hint("rebalance", "request_id").write.partitionBy("request_id")
     if format == "csv":
         writer.option("header", "true").csv(path)
     else:

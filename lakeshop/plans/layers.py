@@ -29,6 +29,8 @@ from lakeshop.sources.readers import read_source, spread_small
 from lakeshop.sources.sinks import write_partitioned
 
 DEFAULT_SALT = "lakeshop"
+# Risk score from which an order is reviewed by hand.
+REVIEW_THRESHOLD = 5.0
 
 BRONZE_SOURCES = {
     # source table: its high-water column, or None for a full copy
@@ -145,8 +147,15 @@ def _raw(spark: SparkSession, bronze: str, name: str) -> DataFrame:
     return rows.drop("ingestion_timestamp")
 
 
-def build_gold(spark: SparkSession, bronze: str, silver: str, out: str, run_time: _dt.datetime | None = None) -> None:
-    """Dimensions, then facts, then risk scores and inventory tables, from the raw and conformed layers."""
+def build_gold(
+    spark: SparkSession, bronze: str, silver: str, out: str, run_time: _dt.datetime | None = None, review_threshold: float = REVIEW_THRESHOLD
+) -> None:
+    """Dimensions, facts, risk scores, inventory and privacy outputs, from the raw and conformed layers.
+
+    Orders scoring at least `review_threshold` go to the review queue.  Every
+    export request gets a folder of its own, and every erase request its rows
+    in the audit log.
+    """
     raw = redacted_raw(spark, bronze)
     users = _latest_raw(raw["shop_users"], ["user_id"]).drop("ingestion_timestamp")
     orders = _latest_raw(raw["shop_orders"], ["order_id"]).drop("ingestion_timestamp")
@@ -171,8 +180,14 @@ def build_gold(spark: SparkSession, bronze: str, silver: str, out: str, run_time
     # Parsed once for the event fact and the risk features.
     events = valid_events(spread_small(_raw(spark, bronze, "event_feed"))).checkpoint()
     ST.build_fact_events(events, user_masters).write.parquet(f"{out}/fact_events")
-    scored = R.score_orders(R.risk_features(orders, users, events))
+    # Used for the queue and the users' scores.
+    scored = R.score_orders(R.risk_features(orders, users, events)).checkpoint()
     R.user_risk_scores(scored).write.parquet(f"{out}/user_risk_scores")
+    R.review_queue(scored, review_threshold).write.parquet(f"{out}/review_queue")
+    requests = _raw(spark, bronze, "erasure_requests")
+    documents = raw["market_orders"].drop("ingestion_timestamp")
+    G.write_exports(G.export_subject_data(requests, users, orders, documents, events), f"{out}/subject_exports")
+    erasure_audit(spark, bronze, run_time).write.parquet(f"{out}/erasure_audit")
     snapshots = _raw(spark, bronze, "stock_snapshots").distinct()
     lines = _raw(spark, bronze, "order_lines")
     shrinkage = V.inventory_shrinkage(snapshots, V.pos_sales(lines, orders), _raw(spark, bronze, "stock_receipts"))
@@ -181,6 +196,12 @@ def build_gold(spark: SparkSession, bronze: str, silver: str, out: str, run_time
     V.current_stock(snapshots).write.parquet(f"{out}/current_stock")
 
 
+def erasure_audit(spark: SparkSession, bronze: str, at: _dt.datetime | None = None) -> DataFrame:
+    """The audit rows of every erase request landed in the raw layer, counted on the unredacted accounts."""
+    users = _latest_raw(spark.read.parquet(f"{bronze}/shop_users"), ["user_id"]).drop("ingestion_timestamp")
+    return G.erasure_audit_log(users, _raw(spark, bronze, "erasure_requests"), at)
+
+
 def redact_bronze(spark: SparkSession, bronze: str, out: str, at: _dt.datetime | None = None) -> DataFrame:
     """Write a redacted copy of the raw layer for every erase request landed in it; returns the audit rows.
 
@@ -197,8 +218,7 @@ def redact_bronze(spark: SparkSession, bronze: str, out: str, at: _dt.datetime |
     for name in BRONZE_SOURCES:
         if name not in redacted:
             spark.read.parquet(f"{bronze}/{name}").write.parquet(f"{out}/{name}")
-    users = _latest_raw(spark.read.parquet(f"{bronze}/shop_users"), ["user_id"]).drop("ingestion_timestamp")
-    return G.erasure_audit_log(users, _raw(spark, bronze, "erasure_requests"), at)
+    return erasure_audit(spark, bronze, at)
 
 
 def bronze_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from lakeshop.plans import jobs
 from lakeshop.plans import layers as L
 
 
@@ -51,6 +52,22 @@ def test_plain_runs_leave_no_erased_data_and_a_second_load_still_builds(spark, d
     payloads = [r.raw_payload.lower() for r in spark.read.parquet(f"{root}/silver/orders_unified").select("raw_payload").collect()]
     assert not [e for e in emails if any(e in p for p in payloads)]
 
+    audit = spark.read.parquet(f"{root}/gold/erasure_audit")
+    assert {r.user_id for r in audit.collect() if r.user_id is not None} == set(erased)
+    assert audit.agg(F.sum("fields_redacted")).first()[0] > 0
+    queue = spark.read.parquet(f"{root}/gold/review_queue").orderBy("queue_rank").collect()
+    assert [r.queue_rank for r in queue] == list(range(1, len(queue) + 1))
+    want = jobs.review_queue(spark, small).select("order_id").collect()
+    assert {r.order_id for r in queue} == {r.order_id for r in want} and queue
+    exports = spark.read.json(f"{root}/gold/subject_exports")
+    want = jobs.subject_data_export(spark, small)
+    key = ["request_id", "user_id", "source_table", "record_key"]
+    got = {tuple(r) for r in exports.withColumn("request_id", F.col("request_id").cast("long")).select(key).collect()}
+    # An erased account no longer has an e-mail that leads to its marketplace documents.
+    want = want.where(~(F.col("user_id").isin(erased) & (F.col("source_table") == "market_orders")))
+    assert got == {tuple(r) for r in want.select(key).collect()} and got
+    assert not [e for e in emails if not exports.where(F.lower("record").contains(e)).isEmpty()]
+
 
 def test_loads_of_growing_sources_equal_one_load(spark, data_root):
     small = f"{data_root}/sf0.001"
