@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-BATCH_BYTES = 16 << 20
-REMEMBERED_PIECES = 1_000_000
+BATCH_BYTES = 8 << 20
+#: Pieces of one generation; the one before is kept too.
+REMEMBERED_PIECES = 200_000
 #: Pieces encoded in one call to the tokenizer, with a special token between them.
 JOINED_PIECES = 100
 _BOUNDARY_PY = re.compile(r"(?<=[\w.,;:!?])[ \n]")
@@ -66,6 +67,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.keep_ids = keep_ids
         self.known: dict[str, int | bytes] = {}
+        self.older: dict[str, int | bytes] = {}  # the generation before; what is still in use moves on
         self.divider_id, self.divider = next(
             ((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word)),
             (-1, None),
@@ -95,7 +97,8 @@ class PieceEncoder:
     def look_up(self, pieces: list[str]) -> list:
         """For each distinct piece its number of tokens, or its ids as little-endian 32-bit bytes."""
         if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
+            self.older, self.known = self.known, {}
+        self.known.update((p, self.older[p]) for p in pieces if p in self.older)
         new = [p for p in pieces if p not in self.known]
         for i in range(0, len(new), 20_000):
             part = new[i : i + 20_000]
