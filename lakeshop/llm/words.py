@@ -48,6 +48,14 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
+def run_hashes_at(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the runs of `size` words at the given starts only."""
+    total = np.zeros(len(starts), "u8")
+    for i in range(size):
+        total = total * _MIX + words[starts + i]
+    return mixed(total)
+
+
 def small_batches(batch: pa.RecordBatch, limit: int = 8 << 20, column: int = 1) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about `limit` bytes of text each."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype("i8"))
