@@ -3,7 +3,8 @@
 A text is the normalised TF-IDF vector of its letter n-grams.  Each language has
 several centroids, clustered from labelled documents, since one language comes
 in several styles.  A text gets the language of the centroid with the highest
-cosine, and is rejected if even that one is far away.
+cosine, and is rejected if even that one is further away than texts of its
+length in that language are.
 """
 
 from __future__ import annotations
@@ -23,6 +24,12 @@ from lakeshop.llm.words import mixed, small_batches
 FEATURES = 4096
 LONGEST_NGRAM = 3
 BATCH_ROWS = 256
+#: Classes of text length; two of them double it.
+LENGTHS = 32
+#: The share of a sample that sets the limits instead of the centroids, and the fewest texts of a language for that.
+HELD_BACK, FEWEST = 0.2, 20
+#: A text is rejected below so much of the cosine that all but a few (`LOWEST`) known texts reach.
+MARGIN, LOWEST = 0.8, 0.02
 
 
 def letter_counts(texts: pa.Array) -> np.ndarray:
@@ -53,26 +60,32 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(length == 0, 1, length)
 
 
+def length_class(counts: np.ndarray) -> np.ndarray:
+    """Class of each text's length, by its number of different n-grams: a word said over and over adds nothing."""
+    return (2 * np.log2(np.maximum(1, (counts > 0).sum(1)))).astype("i8").clip(0, LENGTHS - 1)
+
+
 @dataclass
 class LanguageModel:
-    """Centroids of unit length, the language of each, and the weight of every feature."""
+    """Centroids of unit length, the language of each and its least cosine by length, and the weight of every feature."""
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
-    least_cosine: float
+    least: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         return unit_rows(np.log1p(counts) * self.weights)
 
-    def predict(self, texts: pa.Array) -> tuple[list[str | None], np.ndarray]:
-        """Nearest language and its cosine; None and 0 for a text without letters."""
+    def predict(self, texts: pa.Array) -> tuple[list[str | None], np.ndarray, np.ndarray]:
+        """Nearest language, its cosine and whether the text is rejected; None, 0 and true for a text without letters."""
         counts = letter_counts(texts)
         if not len(self.languages):
-            return [None] * len(texts), np.zeros(len(texts))
+            return [None] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
         cosine = self.vectors(counts) @ self.centroids.T
         best, known = cosine.argmax(1), counts.any(1)
-        return [self.languages[b] if k else None for b, k in zip(best, known)], np.where(known, np.clip(cosine.max(1), 0, 1), 0.0)
+        score = np.where(known, np.clip(cosine.max(1), 0, 1), 0.0)
+        return [self.languages[b] if k else None for b, k in zip(best, known)], score, ~known | (score < self.least[best, length_class(counts)])
 
 
 def clustered(vectors: np.ndarray, clusters: int, rounds: int = 15) -> np.ndarray:
@@ -87,27 +100,64 @@ def clustered(vectors: np.ndarray, clusters: int, rounds: int = 15) -> np.ndarra
     return centres
 
 
-def training_rows(labelled: DataFrame, per_language: int) -> DataFrame:
+def training_rows(labelled: DataFrame, per_language: int) -> tuple[DataFrame, DataFrame]:
     """`lang` and `text` of about `per_language` documents of each language, chosen by a hash of doc_id and text.
 
+    The first table is for the centroids, the second, with none of its rows, for the limits.
     Each language is sampled at its own rate, so no language is sorted or
     gathered as a whole.  Twice the expected number of rows is a hard bound.
     """
     sizes = labelled.where("lang is not null").groupBy("lang").count().collect()  # one row per language
     turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 53)) / float(1 << 53)
-    chosen = F.lit(False)
+    chosen, held = F.lit(False), F.lit(False)
     for row in sizes:
-        chosen = chosen | ((F.col("lang") == row["lang"]) & (turn < per_language / row["count"]))
-    return labelled.where(chosen).select("lang", "text").limit(2 * per_language * max(1, len(sizes)))
+        own, rate = F.col("lang") == row["lang"], min(1.0, per_language / row["count"])
+        first = rate * (1 - HELD_BACK) if row["count"] >= FEWEST else 1.0
+        chosen, held = chosen | (own & (turn < first)), held | (own & (turn >= first) & (turn < rate))
+    most = 2 * per_language * max(1, len(sizes))
+    return labelled.where(chosen).select("lang", "text").limit(most), labelled.where(held).select("lang", "text").limit(most)
+
+
+def least_cosines(held: DataFrame, model: LanguageModel, lowest: float) -> np.ndarray:
+    """The cosine below which a text is rejected, for each centroid's language and each class of length.
+
+    Every text in `held` is measured whole and cut to many lengths, so limits
+    for short texts do not need short documents.  Longer texts than those
+    known have the limit of the longest.  A language without such texts has
+    the lowest limits of the others; no limit is under `lowest`.
+    """
+    sent = held.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = sent.value
+        names = np.array(known.languages, object)
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                text = text or ""
+                cuts = [text[: 4 << i] for i in range(LENGTHS) if i == 0 or len(text) > 2 << i]
+                counts = letter_counts(pa.array(cuts, pa.string()))
+                counts = counts[counts.any(1)]
+                cosine = (known.vectors(counts) @ known.centroids[names == lang].T).max(1, initial=0)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), pa.array(length_class(counts)), pa.array(cosine)], ["lang", "length", "cosine"])
+
+    rows = held.mapInArrow(measure, "lang string, length long, cosine double").toArrow()
+    langs, lengths, cosines = np.array(rows["lang"].to_pylist(), object), rows["length"].to_numpy(), rows["cosine"].to_numpy()
+    limits = {}
+    for lang in set(langs):
+        found = [cosines[(langs == lang) & (lengths == i)] for i in range(LENGTHS)]
+        limits[lang] = np.maximum.accumulate([MARGIN * np.quantile(x, LOWEST) if len(x) else 0.0 for x in found])
+    others = np.min(list(limits.values()), axis=0) if limits else np.zeros(LENGTHS)
+    return np.maximum(lowest, np.stack([limits.get(lang, others) for lang in model.languages]))
 
 
 def train(labelled: DataFrame, per_language: int = 400, clusters: int = 4, least_cosine: float = 0.05) -> LanguageModel:
     """Fit centroids on a bounded sample: about `per_language` documents of each language.
 
     `labelled` has `doc_id`, `text` and `lang`.  Only the samples' n-gram
-    counts reach the driver.  Documents further than `least_cosine` from every
-    centroid count as rejected.  Without labelled text the model knows no
-    language and rejects everything.
+    counts reach the driver.  A fifth of the sample is held back to learn how
+    far texts of each language and length are from its centroids; documents
+    further away, or below `least_cosine`, count as rejected.  Without labelled
+    text the model knows no language and rejects everything.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,12 +167,13 @@ def train(labelled: DataFrame, per_language: int = 400, clusters: int = 4, least
                 rows = [x.tobytes() for x in letter_counts(batch.column(1)).astype("f4")]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["lang", "counts"])
 
-    rows = training_rows(labelled, per_language).mapInArrow(count, "lang string, counts binary").toArrow()
+    sample, held = training_rows(labelled, per_language)
+    rows = sample.mapInArrow(count, "lang string, counts binary").toArrow()
     langs = np.array(rows["lang"].to_pylist(), object)
     counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "f4").reshape(-1, FEATURES).astype("f8")
     langs, counts = langs[counts.any(1)], counts[counts.any(1)]
     if not len(langs):
-        return LanguageModel([], np.zeros((0, FEATURES)), np.ones(FEATURES), least_cosine)
+        return LanguageModel([], np.zeros((0, FEATURES)), np.ones(FEATURES), np.zeros((0, LENGTHS)))
     order = np.lexsort((counts.sum(1), counts @ np.arange(FEATURES), langs.astype(str)))  # the sample arrives in any order
     langs, counts = langs[order], counts[order]
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 0.1
@@ -132,7 +183,9 @@ def train(labelled: DataFrame, per_language: int = 400, clusters: int = 4, least
         found = clustered(vectors[langs == lang], clusters)
         names += [lang] * len(found)
         centres.append(found)
-    return LanguageModel(names, np.concatenate(centres), weights, least_cosine)
+    model = LanguageModel(names, np.concatenate(centres), weights, np.full((len(names), LENGTHS), least_cosine))
+    model.least = least_cosines(held, model, least_cosine)
+    return model
 
 
 def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -152,10 +205,8 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
         whole = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
         for batch in small_batches(whole, column=0):
             for at in range(0, batch.num_rows, BATCH_ROWS):
-                langs, scores = known.predict(batch.column(0).slice(at, BATCH_ROWS))
-                parts.append(pd.DataFrame({"lang": langs, "score": scores}))
-        out = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"lang": [], "score": []})
-        out["rejected"] = out["lang"].isna() | (out["score"] < known.least_cosine)
-        return out
+                langs, scores, rejected = known.predict(batch.column(0).slice(at, BATCH_ROWS))
+                parts.append(pd.DataFrame({"lang": langs, "score": scores, "rejected": rejected}))
+        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"lang": [], "score": [], "rejected": []})
 
     return docs.withColumn("found", identify("text"))
