@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -59,10 +60,32 @@ def _part(tag: str, attributes: str) -> str | None:
     return "article" if tag in ARTICLE or names & ARTICLE_NAMES else None
 
 
+def wrappers(found: list[Block], paths: list[list[tuple[int, str]]]) -> set[int]:
+    """Elements that look set aside but contain the page's article.
+
+    `paths` has the parts around each block, outermost first.  The article is
+    the part with the most words of its own, not counting what is set aside
+    within it; if more words stand outside all parts set aside, there is no
+    wrapper.
+    """
+    own: Counter[int] = Counter()
+    around: dict[int, set[int]] = {-1: set()}
+    for block, path in zip(found, paths):
+        asides = [i for i, (_, part) in enumerate(path) if part == "aside"]
+        inner = asides[-1] + 1 if asides else 0
+        if not asides:
+            own[-1] += block.words
+        for i in range(inner, len(path)):
+            own[path[i][0]] += block.words
+            around[path[i][0]] = {number for number, part in path[:i] if part == "aside"}
+    return around[max(own, key=lambda number: (own[number], -number))] if own else set()
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, character references decoded and white space evened out."""
     out: list[Block] = []
-    open_: list[tuple[str, str | None]] = []
+    open_: list[tuple[str, str | None, int]] = []
+    paths: list[list[tuple[int, str]]] = []
     text: list[str] = []
     links: list[str] = []
     in_link = False
@@ -70,9 +93,9 @@ def blocks(page: str) -> list[Block]:
     def close() -> None:
         words = html.unescape("".join(text)).split()
         if words:
-            parts = {part for _, part in open_}
+            paths.append([(number, part) for _, part, number in open_ if part])
             linked = len(html.unescape(" ".join(links)).split())
-            out.append(Block(" ".join(words), len(words), linked, "aside" in parts, "article" in parts))
+            out.append(Block(" ".join(words), len(words), linked, False, False))
         text.clear()
         links.clear()
 
@@ -97,12 +120,22 @@ def blocks(page: str) -> list[Block]:
                 depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
                 if depth is not None:
                     del open_[depth:]
-            elif tag not in VOID and tag not in ("p", "li"):
-                open_.append((tag, _part(tag, token[4])))
-            elif tag in ("p", "li") and _part(tag, token[4]) == "aside":
-                open_.append((tag, "aside"))
+                continue
+            if open_ and open_[-1][0] == "p":  # a paragraph ends where the next block starts
+                open_.pop()
+            if tag == "li":  # an item ends where the next one of its list starts
+                depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] in ("li", "ul", "ol", "menu")), None)
+                if depth is not None and open_[depth][0] == "li":
+                    del open_[depth:]
+            if tag not in VOID:
+                part = _part(tag, token[4])
+                open_.append((tag, None if tag in ("p", "li") and part == "article" else part, token.start()))
     text.append(page[at:])
     close()
+    ignored = wrappers(out, paths)
+    for block, path in zip(out, paths):
+        block.aside = any(part == "aside" and number not in ignored for number, part in path)
+        block.article = any(part == "article" for _, part in path)
     return out
 
 
@@ -168,6 +201,9 @@ LABELLED_PAGES = (
     <div id=sidebar><p>-Our weekly letter brings the best of the village to your kitchen table every Friday, with recipes, dates and the weather for the days to come.</p></div>
     <div id=comments><p>-My grandmother told me that there were owls in that tower when she was a child, and that nobody in the village minded them at all back then.</p></div></body>""",
     """<body><p>-Menu</p><article><p>+Snow.</p><p>+The pass is closed.</p></article><p>-Top</p></body>""",
+    """<body><form id=all><nav><a href=/>-Start</a></nav><div class="has-sidebar"><article><h1>+New bridge</h1><p>+The bridge over the mill stream opens on Saturday, and the mayor will be the first to cross it.</p><p>+Come along.</p></article>
+    <div class=sidebar><p>-Sign up for our letter.</p></div></div></form></body>""",
+    """<body><article><h1>+Plums</h1><p class=ad>-Jars at half price.<p>+Pick the plums when they come off the branch with a light touch.<p>+Wash them.<ul><li class=promo>-Our own sugar<li>+Two pounds of sugar<li>+A lemon</ul></article></body>""",
     """<body><p>+The library stays open until nine on weekdays, and the reading room has new lamps on every table.</p></body>""",
 )
 
