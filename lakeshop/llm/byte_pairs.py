@@ -156,12 +156,15 @@ def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             upto = np.concatenate([[0], np.cumsum(sizes)])
             at = np.repeat(ends[places] - upto[:-1], sizes) + np.arange(upto[-1])
             bounds = upto[np.concatenate([[0], np.cumsum([len(u) for u in used])])]
-            ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(pool[at], pa.int32()))
-            yield pa.RecordBatch.from_arrays([rows.column(2), ids], ["doc_id", "ids"])
+            found = pool[at]
+            ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found, pa.int32()))
+            packed = pa.BinaryArray.from_buffers(pa.binary(), len(used), [None, pa.py_buffer((4 * bounds).astype("i4")), pa.py_buffer(found.astype("<u4"))])
+            yield pa.RecordBatch.from_arrays([rows.column(2), ids, packed], ["doc_id", "ids", "packed"])
 
 
 def encoded(docs: DataFrame, ranks: dict[bytes, int], listed_words: int = LISTED_WORDS) -> DataFrame:
-    """The token ids of each document's whole text: `doc_id`, `ids array<int>`.
+    """The token ids of each document's whole text: `doc_id`, `ids array<int>`, and the same
+    ids `packed` as little-endian unsigned 32-bit integers.
 
     One row per input row, also for repeated or null `doc_id`s.  A null or
     empty text has no tokens.  Other columns of `docs` are ignored.  A task starts a
@@ -171,18 +174,13 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int], listed_words: int = LISTED
     schema = T.StructType([T.StructField("first", T.IntegerType()), T.StructField("words", T.ArrayType(T.BinaryType())), doc_id, T.StructField("places", T.BinaryType())])
     listed = docs.select("doc_id", "text").mapInArrow(lambda batches: _listed(batches, listed_words), schema)
     ids = listed.select("first", F.transform("words", lambda w: merged_ids(w, ranks)).alias("words"), "doc_id", "places")
-    return ids.mapInArrow(_assembled, T.StructType([doc_id, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
-
-
-def pieces_joined(ids: Column | str, pieces: list[bytes]) -> Column:
-    """The bytes `pieces[id]` of all ids in a row."""
-    literal = F.split(F.lit(",".join(p.hex() for p in pieces)), ",")
-    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(literal, i)), ""))
+    return ids.mapInArrow(_assembled, T.StructType([doc_id, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("packed", T.BinaryType())]))
 
 
 def decoded(ids: Column | str, ranks: dict[bytes, int]) -> Column:
     """The bytes that token ids stand for; null for null, empty for none.  Ids beyond the vocabulary stand for nothing."""
-    pieces = [b""] * (max(ranks.values()) + 1)
+    pieces = [""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
-        pieces[rank] = token
-    return pieces_joined(ids, pieces)
+        pieces[rank] = token.hex()
+    literal = F.split(F.lit(",".join(pieces)), ",")
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(literal, i)), ""))

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshop.llm.byte_pairs import decoded, encoded, pieces_joined, read_ranks
+from lakeshop.llm.byte_pairs import decoded, encoded, read_ranks
 from lakeshop.llm.exact_search import highest_products
 from lakeshop.llm.language import identified, train
 from lakeshop.llm.main_text import extracted_text
@@ -95,10 +95,9 @@ def document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_byte_pairs(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """Every document encoded by ranked merges and decoded again: number of tokens, digests of the ids and of the bytes."""
     vocabulary = read_ranks(ranks or tokenizer_file("byte_bpe_50k.tiktoken"))
-    words = [i.to_bytes(4, "little") for i in range(max(vocabulary.values()) + 1)]
     return encoded(read_table(spark, folder, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(pieces_joined("ids", words), 256).alias("ids_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2(decoded("ids", vocabulary), 256).alias("decoded_sha256"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -30,8 +31,9 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks, texts):
     library = tiktoken.Encoding("own", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
     rows = [(i if i % 50 else None, t, "other", 7) for i, t in enumerate(texts)]  # null ids, columns named like the operator's own
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, places int").repartition(3)
-    out = encoded(docs, ranks, listed_words=300).select("doc_id", "ids", decoded("ids", ranks).alias("bytes")).collect()
+    out = encoded(docs, ranks, listed_words=300).select("doc_id", "ids", "packed", decoded("ids", ranks).alias("bytes")).collect()
     assert len(out) == len(texts)
+    assert all(np.frombuffer(r.packed, "<u4").tolist() == r.ids for r in out)
     expected = sorted((i if i % 50 else -1, library.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts))
     assert sorted((-1 if r.doc_id is None else r.doc_id, r.ids, bytes(r.bytes)) for r in out) == expected
 
