@@ -130,7 +130,7 @@ def mixed_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_
     rows = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("documents")).collect()
     sizes = {r.source: r["size"] for r in rows}
     target = targets(sizes, weights, most_repeats)
-    plan = [(r.source, r["size"], target[r.source], min(most_repeats, target[r.source] / r["size"]) if r["size"] else 0.0, -(-r.documents // BLOCK)) for r in rows]
+    plan = [(r.source, r["size"], target[r.source], float(min(most_repeats, target[r.source] / r["size"])) if r["size"] else 0.0, -(-r.documents // BLOCK)) for r in rows]
     per_source = docs.sparkSession.createDataFrame(plan, f"name {docs.schema['source'].dataType.simpleString()}, source_size long, target double, times double, blocks int")
     blocks = max((p[-1] for p in plan), default=1)
     planned = sized.join(F.broadcast(per_source), F.col("source").eqNullSafe(F.col("name")))
