@@ -155,6 +155,10 @@ def test_graph_refresh_keeps_masters_and_is_idempotent(spark, sf001):
 def test_cascade_gives_every_batch_record_one_master(spark, sf001):
     from pyspark.sql import functions as F
 
+    from lakeshop.operators import identity as I
+    from lakeshop.sources.readers import read_source
+    from lakeshop.sources.schemas import MARKET_ORDERS
+
     out = jobs.assign_master_ids(spark, sf001, salt="k")
     docs = brute.latest_docs(brute.table(sf001, "market_orders"))
     assert out.where(F.col("source") == "market").count() == len(docs)
@@ -163,7 +167,9 @@ def test_cascade_gives_every_batch_record_one_master(spark, sf001):
     known = [r.master_user_id for r in out.where(F.col("method") == "known").collect()]
     assert known and all(m in graph_masters for m in known)
     fuzzy = [r.master_user_id for r in out.where(F.col("method") == "fuzzy").collect()]
-    assert all(m in graph_masters for m in fuzzy)
+    _, masters = I.identity_graph(read_source(spark, sf001, "shop_users"), spark.createDataFrame([], MARKET_ORDERS), "k")
+    account_masters = {r.master_user_id for r in masters.collect()}  # an account without usable identifiers is not in the graph
+    assert fuzzy and all(m in account_masters for m in fuzzy)
 
 
 @pytest.mark.parametrize("which", DIRS)
