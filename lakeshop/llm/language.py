@@ -50,7 +50,7 @@ def letter_counts(texts: pa.Array) -> np.ndarray:
         place = (mixed(gram + np.uint64(n)) % np.uint64(FEATURES)).astype("i8")
         counts += np.bincount((row[: len(gram)] * FEATURES + place)[inside], minlength=len(counts))
     counts = counts.reshape(len(texts), FEATURES)
-    counts[pc.less(pc.utf8_length(spaced), 3).to_numpy(zero_copy_only=False) & (pc.utf8_length(pc.utf8_trim(plain, " ")).to_numpy() == 0)] = 0
+    counts[~pc.match_substring_regex(plain, r"\pL").to_numpy(zero_copy_only=False)] = 0  # nothing, or marks alone
     return counts
 
 
