@@ -127,6 +127,19 @@ def since_mark(df: DataFrame, column: str, mark: Any | None, inclusive: bool = T
     return df.where(F.col(column) >= value) if inclusive else df.where(F.col(column) > value)
 
 
+def past_offsets(feed: DataFrame, marks: dict[int, int]) -> DataFrame:
+    """Records past the last loaded offset of their broker partition; all records of a partition without a mark.
+
+    The marks are literals in the filter, so files and row groups of loaded
+    records are skipped.
+    """
+    if not marks:
+        return feed
+    known = ", ".join(str(p) for p in marks)
+    past = [f"(kafka_partition = {p} AND kafka_offset > {o})" for p, o in marks.items()]
+    return feed.where(F.expr(" OR ".join([f"kafka_partition NOT IN ({known})", *past])))
+
+
 def next_mark(df: DataFrame, column: str, mark: Any | None) -> Any | None:
     """The greatest value of `column` in `df`, or the old mark when `df` is empty.
 
