@@ -76,7 +76,8 @@ def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * MIB, ma
     partitions are split at five times the median).  Scans split files into
     the same size, so a task's input fits comfortably in executor memory.
     The broadcast limit stays fixed: only tables measured under it are
-    broadcast, however large the input grows.
+    broadcast, however large the input grows.  Streams keep their state on
+    disk instead of in memory.
     """
     partitions = max(1, min(max_partitions, -(-input_bytes // target_partition_bytes)))
     return {
@@ -89,6 +90,7 @@ def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * MIB, ma
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.autoBroadcastJoinThreshold": str(64 * MIB),
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 
