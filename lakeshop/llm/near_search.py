@@ -10,6 +10,7 @@ be among the smallest are read in full and ranked by it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -71,13 +72,17 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, bits: int = 10
 
     Vectors that are null, empty, zero or hold a null or non-finite component
     take no part, nor do rows without vec_id.  A repeated vec_id counts once.
-    Only the most common vector length is searched.
+    Vectors of different lengths have no distance; each length is searched by
+    itself.
     """
     points = distinct_vectors(vectors).withColumn("vector", F.transform("vector", lambda x: x.cast("double")))
     points = kept(points.where(F.exists("vector", lambda x: x != 0)), "search-vectors")
-    widths = points.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").take(1)
-    width = widths[0].width if widths else 1
-    points = points.where(F.size("vector") == width)
+    widths = [r.width for r in points.select(F.size("vector").alias("width")).distinct().collect()] or [1]  # one row per length
+    return reduce(DataFrame.union, (_nearest_of_width(points.where(F.size("vector") == width), width, is_query, k, bits, seed) for width in sorted(widths)))
+
+
+def _nearest_of_width(points: DataFrame, width: int, is_query: Column, k: int, bits: int, seed: int) -> DataFrame:
+    """`nearest_vectors` among vectors with the same number of components."""
     means = points.agg(F.array(*(F.avg(F.get("vector", i)) for i in range(width)))).first()[0]
     centre, turn = np.array([m or 0.0 for m in means]), rotation(width, bits, seed)
     asked = points.where(is_query)
