@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshop.functions.events import valid_events
+from lakeshop.functions.events import EVENT_COLUMNS, valid_events
 from lakeshop.functions.keys import assert_unique
 from lakeshop.operators import bronze as B
 from lakeshop.operators import governance as G
@@ -178,7 +178,7 @@ def build_gold(
     write_partitioned(facts, f"{out}/fact_orders", "order_timestamp", "month", by=["source_channel"], part_col="order_month", mode="errorifexists")
     ensure_checkpoint_dir(spark)
     # Parsed once for the event fact and the risk features.
-    events = valid_events(spread_small(_raw(spark, bronze, "event_feed"))).checkpoint()
+    events = valid_events(spread_small(_raw(spark, bronze, "event_feed")), (*EVENT_COLUMNS, "payload")).checkpoint()
     ST.build_fact_events(events, user_masters).write.parquet(f"{out}/fact_events")
     # Used for the queue and the users' scores.
     scored = R.score_orders(R.risk_features(orders, users, events)).checkpoint()

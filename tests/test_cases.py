@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from lakeshop.functions.events import valid_events
+from lakeshop.operators.star import build_fact_events
 from lakeshop.operators import governance as G
 from lakeshop.operators import identity as I
 from lakeshop.operators import inventory as V
@@ -229,3 +230,20 @@ def test_two_level_previous_values_equal_a_plain_lag(spark, sf001):
         "*", *[F.lag(c).over(Window.partitionBy("user_id").orderBy("change_id")).alias(f"_prev_{c}") for c in ("email", "op")]
     )
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_events_parse_each_payload_once_and_carry_only_named_columns(spark):
+    plan = _plan(valid_events(_feed(spark, [(t(13, 7, 44), 11, '{"event_id":"e1","timestamp":"2024-01-13T07:44:00"}')]), ("user_id",)))
+    assert plan.count("from_json(") == 1
+    assert "payload" not in plan.split("Aggregate", 1)[1].split("\n")[0]
+
+
+def test_anonymous_events_stay_without_a_master_and_apart(spark):
+    feed = _feed(spark, [(t(13, 7, 44), None, f'{{"event_id":"e{i}","timestamp":"2024-01-13T07:44:00"}}') for i in range(20)])
+    facts = build_fact_events(valid_events(feed), spark.createDataFrame([(11, "m")], "user_id bigint, master_user_id string"))
+    assert [r.master_user_id for r in facts.collect()] == [None] * 20
+    assert "xxhash64(event_id" in _plan(facts)
