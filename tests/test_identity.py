@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import lakeshop.plans.jobs as jobs
+from lakeshop.operators import identity as I
 from tests import brute
 
 DIRS = ["sf001", "odd_dir"]
@@ -197,3 +198,12 @@ def test_repeat_purchase_rate_matches_union_find(spark, request, which):
         count[1] += bool(later) and (later[0][0] - first[0]).total_seconds() <= 30 * 86400
     got = {(r.month, r.source_channel): [r.customers, r.repeat_customers] for r in jobs.repeat_purchase_rate(spark, d).collect()}
     assert got == want
+
+
+def test_stitching_leaves_out_identifiers_of_one_record(spark, monkeypatch):
+    rows = [("users", "1", "email", "a@x.de", 2), ("users", "2", "email", "a@x.de", 2), ("users", "2", "phone", "1", 3), ("users", "3", "phone", "2", 3)]
+    seen, stitch = [], I.connected_components
+    monkeypatch.setattr(I, "connected_components", lambda links, rounds: seen.append(links.count()) or stitch(links, rounds))
+    ids = spark.createDataFrame(rows, "source string, record_id string, identifier_type string, identifier_value string, trust_rank int")
+    got = {r.record_id: (r.component_id, r.component_size) for r in I.record_components(ids).collect()}
+    assert got == {"1": ("u:1", 2), "2": ("u:1", 2), "3": ("u:3", 1)} and seen == [2]
