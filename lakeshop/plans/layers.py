@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshop.functions.events import EVENT_COLUMNS, valid_events
+from lakeshop.functions.events import POSITION, valid_events
 from lakeshop.functions.keys import assert_unique
 from lakeshop.operators import bronze as B
 from lakeshop.operators import governance as G
@@ -98,6 +98,14 @@ def _latest_raw(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct("ingestion_timestamp", *[c for c in cols if c.endswith("_at")])).alias("_r")).select(*keys, "_r.*")
 
 
+def _kept(rows: DataFrame, name: str) -> DataFrame:
+    """Rows that several tables are built from, written once and read back instead of worked out for each."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def redacted_raw(spark: SparkSession, bronze: str) -> dict[str, DataFrame]:
     """The raw tables with personal data, every erase request landed beside them applied.
 
@@ -157,8 +165,8 @@ def build_gold(
     in the audit log.
     """
     raw = redacted_raw(spark, bronze)
-    users = _latest_raw(raw["shop_users"], ["user_id"]).drop("ingestion_timestamp")
-    orders = _latest_raw(raw["shop_orders"], ["order_id"]).drop("ingestion_timestamp")
+    users = _kept(_latest_raw(raw["shop_users"], ["user_id"]).drop("ingestion_timestamp"), "gold-users")
+    orders = _kept(_latest_raw(raw["shop_orders"], ["order_id"]).drop("ingestion_timestamp"), "gold-orders")
     changes = raw["user_changes"].drop("ingestion_timestamp")
     user_masters = spark.read.parquet(f"{silver}/user_masters")
     dim_users = U.scd2_versions(users, changes, user_masters)
@@ -178,7 +186,8 @@ def build_gold(
     write_partitioned(facts, f"{out}/fact_orders", "order_timestamp", "month", by=["source_channel"], part_col="order_month", mode="errorifexists")
     ensure_checkpoint_dir(spark)
     # Parsed once for the event fact and the risk features.
-    events = valid_events(spread_small(_raw(spark, bronze, "event_feed")), (*EVENT_COLUMNS, "payload")).checkpoint()
+    feed = _raw(spark, bronze, "event_feed")
+    events = _kept(valid_events(spread_small(feed)), "gold-events")
     ST.build_fact_events(events, user_masters).write.parquet(f"{out}/fact_events")
     # Used for the queue and the users' scores.
     scored = R.score_orders(R.risk_features(orders, users, events)).checkpoint()
@@ -186,7 +195,8 @@ def build_gold(
     R.review_queue(scored, review_threshold).write.parquet(f"{out}/review_queue")
     requests = _raw(spark, bronze, "erasure_requests")
     documents = raw["market_orders"].drop("ingestion_timestamp")
-    G.write_exports(G.export_subject_data(requests, users, orders, documents, events), f"{out}/subject_exports")
+    exported = exported_events(feed, events, requests, users)
+    G.write_exports(G.export_subject_data(requests, users, orders, documents, exported), f"{out}/subject_exports")
     erasure_audit(spark, bronze, run_time).write.parquet(f"{out}/erasure_audit")
     snapshots = _raw(spark, bronze, "stock_snapshots").distinct()
     lines = _raw(spark, bronze, "order_lines")
@@ -196,6 +206,16 @@ def build_gold(
     V.current_stock(snapshots).write.parquet(f"{out}/current_stock")
 
 
+def exported_events(feed: DataFrame, events: DataFrame, requests: DataFrame, users: DataFrame) -> DataFrame:
+    """The events of all accounts with an export request, with their payload as sent.
+
+    Only these few payloads are fetched from the feed, by broker position.
+    """
+    accounts = _kept(G.request_targets(G.requests_of_type(requests, "export"), users).select("user_id").distinct(), "exported-accounts")
+    positions = _kept(events.join(accounts, "user_id", "left_semi").select(POSITION), "exported-positions")
+    return valid_events(feed.join(positions, POSITION, "left_semi"), ("user_id", "payload"))
+
+
 def erasure_audit(spark: SparkSession, bronze: str, at: _dt.datetime | None = None) -> DataFrame:
     """The audit rows of every erase request landed in the raw layer, counted on the unredacted accounts."""
     users = _latest_raw(spark.read.parquet(f"{bronze}/shop_users"), ["user_id"]).drop("ingestion_timestamp")

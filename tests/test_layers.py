@@ -91,3 +91,13 @@ def test_loads_of_growing_sources_equal_one_load(spark, data_root):
     for name in ("orders_unified", "users_cleansed", "identity_graph"):
         grown, once = (spark.read.parquet(f"{root}/{layer}-silver/{name}") for layer in ("grown", "once"))
         assert grown.exceptAll(once).isEmpty() and once.exceptAll(grown).isEmpty(), name
+
+
+def test_exported_events_keep_the_first_delivery_as_sent(spark):
+    rows = [(0, 1, "a", 7), (0, 2, "a", 7), (0, 3, "b", 8), (1, 1, "c", 7)]  # made up for the test; "a" comes twice
+    sent = [(p, o, f'{{"event_id": "{e}", "user_id": {u}, "timestamp": "2024-01-01T00:00:0{o}Z", "n": {o}}}') for p, o, e, u in rows]
+    feed = spark.createDataFrame(sent, "kafka_partition int, kafka_offset bigint, payload string").withColumn("kafka_timestamp", F.timestamp_seconds("kafka_offset"))
+    users = spark.createDataFrame([(7, None), (8, None)], "user_id bigint, email string")
+    requests = spark.createDataFrame([(1, 7, "export", None)], "request_id bigint, user_id bigint, request_type string, email string")
+    got = L.exported_events(feed, L.valid_events(feed), requests, users).select("event_id", "user_id", "payload").collect()
+    assert sorted(tuple(r) for r in got) == [("a", 7, sent[0][2]), ("c", 7, sent[3][2])]
