@@ -150,10 +150,13 @@ def erased_accounts(users: DataFrame, requests: DataFrame, as_of: _dt.datetime |
 
 
 def redact_documents(docs: DataFrame, erased_emails: DataFrame) -> DataFrame:
-    """Marketplace documents of erased buyers (by cleaned e-mail) with personal fields redacted; rows kept."""
+    """Marketplace documents of erased buyers with personal fields redacted; rows kept.
+
+    `erased_emails` has the SHA-256 of their cleaned e-mails as `email_hash`.
+    """
     pii = ["user_email", "buyer_name", "shipping_address"]
-    hits = erased_emails.select(F.col("email").alias("_erased_email")).distinct().withColumn("_hit", F.lit(True))
-    j = docs.join(hits, clean_email("user_email") == hits["_erased_email"], "left")
+    hits = erased_emails.select(F.col("email_hash").alias("_erased_email")).distinct().withColumn("_hit", F.lit(True))
+    j = docs.join(hits, F.sha2(clean_email("user_email"), 256) == hits["_erased_email"], "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return j.select(
         *[F.when(hit & F.col(c).isNotNull(), F.lit(REDACTED)).otherwise(F.col(c)).alias(c) if c in pii else F.col(c) for c in docs.columns]

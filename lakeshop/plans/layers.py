@@ -26,7 +26,7 @@ from lakeshop.operators import users as U
 from lakeshop.session import ensure_checkpoint_dir, scratch_path
 from lakeshop.functions.text import clean_email
 from lakeshop.sources.readers import read_source, spread_small
-from lakeshop.sources.sinks import write_partitioned
+from lakeshop.sources.sinks import kept, write_partitioned
 
 DEFAULT_SALT = "lakeshop"
 # Risk score from which an order is reviewed by hand.
@@ -86,7 +86,7 @@ def build_bronze(spark: SparkSession, data_dir: str, out: str, marks: dict | Non
             new_marks[name] = mark = B.new_mark(rows, column, marks.get(name))
             if mark is not None:
                 rows = rows.where(F.col(column).isNull() | (F.col(column) <= F.lit(mark)))
-        rows.write.mode("append").parquet(f"{out}/{name}")
+        rows.write.mode("append").option("compression", "zstd").parquet(f"{out}/{name}")
     saved = [(name, None, mark) if name in SEQUENCES else (name, mark, None) for name, mark in new_marks.items()]
     spark.createDataFrame(saved, MARKS).coalesce(1).write.mode("append").parquet(f"{out}/load_marks")
     return new_marks
@@ -98,24 +98,18 @@ def _latest_raw(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct("ingestion_timestamp", *[c for c in cols if c.endswith("_at")])).alias("_r")).select(*keys, "_r.*")
 
 
-def _kept(rows: DataFrame, name: str) -> DataFrame:
-    """Rows that several tables are built from, written once and read back instead of worked out for each."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def redacted_raw(spark: SparkSession, bronze: str) -> dict[str, DataFrame]:
     """The raw tables with personal data, every erase request landed beside them applied.
 
     Accounts, their change feed, the shipping addresses of their orders, and
-    marketplace documents under any e-mail that they ever had.
+    marketplace documents under any e-mail that they ever had.  The few erased
+    accounts and e-mails (as hashes) are stored first: their size is then known,
+    and the large tables need no shuffle to be compared with them.
     """
     users, changes = (spark.read.parquet(f"{bronze}/{name}") for name in ("shop_users", "user_changes"))
-    erased = G.erased_accounts(users, _raw(spark, bronze, "erasure_requests"))
+    erased = kept(G.erased_accounts(users, _raw(spark, bronze, "erasure_requests")), "erased-accounts")
     held = users.select("user_id", "email").union(changes.select("user_id", "email")).join(erased, "user_id")
-    emails = held.select(clean_email("email").alias("email")).where(F.col("email").isNotNull())
+    emails = kept(held.select(F.sha2(clean_email("email"), 256).alias("email_hash")).where(F.col("email_hash").isNotNull()).distinct(), "erased-emails")
     return {
         "shop_users": G.anonymize(users, erased).drop("erased"),
         "user_changes": G.anonymize(changes, erased).drop("erased"),
@@ -134,16 +128,18 @@ def build_silver(spark: SparkSession, bronze: str, out: str, salt: str = DEFAULT
     raw = redacted_raw(spark, bronze)
     users = _latest_raw(raw["shop_users"], ["user_id"]).drop("ingestion_timestamp")
     raw_orders = _latest_raw(raw["shop_orders"], ["order_id"]).drop("ingestion_timestamp")
-    raw_docs = raw["market_orders"].drop("ingestion_timestamp").distinct()
+    raw_docs = raw["market_orders"].drop("ingestion_timestamp")  # every use takes a document once, at its latest sync
     raw_lines = _raw(spark, bronze, "order_lines")
     graph, masters = I.identity_graph(users, raw_docs, salt)
     graph.write.parquet(f"{out}/identity_graph")
-    I.users_cleansed(users, masters).write.parquet(f"{out}/users_cleansed")
-    user_masters = masters.where(F.col("source") == "users").select(F.col("record_id").cast("bigint").alias("user_id"), "master_user_id")
+    masters.where(F.col("source") == "users").select(F.col("record_id").cast("bigint").alias("user_id"), "master_user_id").write.parquet(f"{out}/user_masters")
+    # Read back, so that the tables below do not work them out again.
+    graph, user_masters = (spark.read.parquet(f"{out}/{name}") for name in ("identity_graph", "user_masters"))
+    own = user_masters.select(F.lit("users").alias("source"), F.col("user_id").cast("string").alias("record_id"), "master_user_id")
+    I.users_cleansed(users, own).write.parquet(f"{out}/users_cleansed")
     email_masters = graph.where(F.col("identifier_type") == "email").select(F.col("identifier_value").alias("email"), "master_user_id")
     unified = O.unify_orders(raw_orders, raw_docs, raw_lines, users, user_masters, email_masters, salt)
     write_partitioned(unified, f"{out}/orders_unified", "order_timestamp", "day", part_col="order_date", mode="errorifexists")
-    user_masters.write.parquet(f"{out}/user_masters")
 
 
 def _raw(spark: SparkSession, bronze: str, name: str) -> DataFrame:
@@ -165,8 +161,8 @@ def build_gold(
     in the audit log.
     """
     raw = redacted_raw(spark, bronze)
-    users = _kept(_latest_raw(raw["shop_users"], ["user_id"]).drop("ingestion_timestamp"), "gold-users")
-    orders = _kept(_latest_raw(raw["shop_orders"], ["order_id"]).drop("ingestion_timestamp"), "gold-orders")
+    users = kept(_latest_raw(raw["shop_users"], ["user_id"]).drop("ingestion_timestamp"), "gold-users")
+    orders = kept(_latest_raw(raw["shop_orders"], ["order_id"]).drop("ingestion_timestamp"), "gold-orders")
     changes = raw["user_changes"].drop("ingestion_timestamp")
     user_masters = spark.read.parquet(f"{silver}/user_masters")
     dim_users = U.scd2_versions(users, changes, user_masters)
@@ -187,7 +183,7 @@ def build_gold(
     ensure_checkpoint_dir(spark)
     # Parsed once for the event fact and the risk features.
     feed = _raw(spark, bronze, "event_feed")
-    events = _kept(valid_events(spread_small(feed)), "gold-events")
+    events = kept(valid_events(spread_small(feed)), "gold-events")
     ST.build_fact_events(events, user_masters).write.parquet(f"{out}/fact_events")
     # Used for the queue and the users' scores.
     scored = R.score_orders(R.risk_features(orders, users, events)).checkpoint()
@@ -211,8 +207,8 @@ def exported_events(feed: DataFrame, events: DataFrame, requests: DataFrame, use
 
     Only these few payloads are fetched from the feed, by broker position.
     """
-    accounts = _kept(G.request_targets(G.requests_of_type(requests, "export"), users).select("user_id").distinct(), "exported-accounts")
-    positions = _kept(events.join(accounts, "user_id", "left_semi").select(POSITION), "exported-positions")
+    accounts = kept(G.request_targets(G.requests_of_type(requests, "export"), users).select("user_id").distinct(), "exported-accounts")
+    positions = kept(events.join(accounts, "user_id", "left_semi").select(POSITION), "exported-positions")
     return valid_events(feed.join(positions, POSITION, "left_semi"), ("user_id", "payload"))
 
 

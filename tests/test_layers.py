@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
+import datetime as dt
+import io
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeshop.plans import jobs
 from lakeshop.plans import layers as L
+from lakeshop.sources.schemas import SOURCES
 
 
 def test_erasure_leaves_no_personal_data_and_keeps_revenue(spark, sf001):
@@ -101,3 +106,37 @@ def test_exported_events_keep_the_first_delivery_as_sent(spark):
     requests = spark.createDataFrame([(1, 7, "export", None)], "request_id bigint, user_id bigint, request_type string, email string")
     got = L.exported_events(feed, L.valid_events(feed), requests, users).select("event_id", "user_id", "payload").collect()
     assert sorted(tuple(r) for r in got) == [("a", 7, sent[0][2]), ("c", 7, sent[3][2])]
+
+
+def plan(df) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        df.explain()
+    return out.getvalue()
+
+
+def test_redaction_of_large_tables_needs_no_shuffle_for_few_requests(spark):
+    root, at = tempfile.mkdtemp(prefix="lakeshop-layers-"), dt.datetime(2024, 5, 1)
+    # All people and orders here are made up for the test.
+    columns = {
+        "shop_users": [(i, at, f"u{i}@example.org", None, f"L{i}", f"User {i}", f"{i} Test Street", at) for i in range(3000)],
+        "user_changes": [(1, 7, "u", at, "old7@example.org", None, None, None, None)],
+        "shop_orders": [(i, i, "web", at, None, None, f"{i} Test Street", at) for i in range(3000)],
+        "market_orders": [(f"m{i}", f"{'OLD7' if i == 5 else i}@example.org", f"{i} Test Street") for i in range(3000)],
+        "erasure_requests": [(1, 7, None, at, "erase")],
+    }
+    names = {"user_changes": ["change_id", "user_id", "op", "changed_at", "email", "phone_number", "loyalty_id", "name", "address"], "market_orders": ["mp_order_id", "user_email", "shipping_address"]}
+    names["shop_users"] = ["user_id", "created_at", "email", "phone_number", "loyalty_id", "name", "address", "last_updated_at"]
+    for name, rows in columns.items():
+        schema = StructType([SOURCES[name][c] for c in names.get(name, SOURCES[name].names)])
+        df = spark.createDataFrame(rows, schema).coalesce(1)
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in SOURCES[name] if f.name not in df.columns]
+        df.select("*", *missing, F.lit(at).alias("ingestion_timestamp")).write.parquet(f"{root}/{name}")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4096")
+    try:
+        redacted = L.redacted_raw(spark, root)
+        assert not any("SortMergeJoin" in plan(df) for df in redacted.values())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    hidden = {name: [r[0] for r in df.where("shipping_address = 'REDACTED'").select(key).collect()] for name, key, df in (("orders", "order_id", redacted["shop_orders"]), ("documents", "mp_order_id", redacted["market_orders"]))}
+    assert hidden == {"orders": [7], "documents": ["m5"]}
