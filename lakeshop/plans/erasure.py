@@ -28,6 +28,7 @@ from lakeshop.session import ensure_checkpoint_dir, scratch_path, use_utc
 from lakeshop.sources.loads import LoadedTables
 from lakeshop.sources.readers import read_source
 from lakeshop.sources.schemas import SOURCES
+from lakeshop.sources.sinks import kept
 
 #: Raw tables with personal data: the key of a record and the columns to redact.
 PERSONAL = {
@@ -54,9 +55,10 @@ def erased_customers(tables: LoadedTables, requests: DataFrame, users: DataFrame
     held = users.select("user_id", _hashed("email")).union(changes.select("user_id", _hashed("email"))).where(F.col("email_hash").isNotNull())
     named = asked.where(F.col("user_id").isNotNull()).select("user_id")
     before = tables.read("erased_accounts", "user_id bigint")
-    accounts = named.union(held.join(mailed, "email_hash", "left_semi").select("user_id")).union(before).distinct().checkpoint()
+    accounts = named.union(held.join(mailed, "email_hash", "left_semi").select("user_id")).union(before).distinct()
+    accounts = kept(accounts, "erased-accounts")
     own = held.join(accounts, "user_id", "left_semi").where(F.col("email_hash") != F.sha2(F.lit(G.REDACTED.lower()), 256)).select("email_hash")
-    return accounts, mailed.union(own).union(tables.read("erased_emails", "email_hash string")).distinct().checkpoint()
+    return accounts, kept(mailed.union(own).union(tables.read("erased_emails", "email_hash string")).distinct(), "erased-emails")
 
 
 def _redacted(columns: list[str], key: str, keys: DataFrame):
@@ -88,7 +90,7 @@ def erase_stored(spark: SparkSession, root: str, requests: DataFrame, at: _dt.da
         filled = [F.when(F.max(F.coalesce(F.col(c) != G.REDACTED, F.lit(False))), F.lit(c)) for c in sorted(columns)]
         found = reached[name].groupBy(F.col(key).cast("string").alias("record_key")).agg(F.array_compact(F.array(*filled)).alias("redacted_columns"))
         logs.append(found.select(F.lit(name).alias("source_table"), "record_key", "redacted_columns", now.alias("erased_at")))
-    log = reduce(DataFrame.union, logs).where(F.size("redacted_columns") > 0).checkpoint()
+    log = kept(reduce(DataFrame.union, logs).where(F.size("redacted_columns") > 0), "redacted-records")
     if log.isEmpty():
         return
     keys = {name: log.where(F.col("source_table") == name).select(F.col("record_key").cast(SOURCES[name][key].dataType).alias(key)) for name, (key, _) in PERSONAL.items()}
@@ -105,9 +107,9 @@ def erase_stored(spark: SparkSession, root: str, requests: DataFrame, at: _dt.da
     _redact_payloads(tables, keys)
 
     tables.append("erasure_log", log)
-    for name, kept in (("erased_accounts", accounts), ("erased_emails", emails)):
+    for name, erased in (("erased_accounts", accounts), ("erased_emails", emails)):
         tables.folders.pop(name, None)  # the new list has the old one's entries
-        tables.append(name, kept)
+        tables.append(name, erased)
     tables.switch()
 
 
@@ -126,7 +128,7 @@ def _identifiers_only_of(reached: dict[str, DataFrame], raw: dict[str, DataFrame
 
     erased = found(*(reached[name] for name in ("shop_users", "user_changes", "market_orders")))
     others = found(*(raw[name].join(accounts, "user_id", "left_anti") for name in ("shop_users", "user_changes")), raw["market_orders"].join(documents, "mp_order_id", "left_anti"))
-    return erased.distinct().join(others, erased.columns, "left_anti").checkpoint()
+    return kept(erased.distinct().join(others, erased.columns, "left_anti"), "erased-identifiers")
 
 
 def _redact_payloads(tables: LoadedTables, keys: dict[str, DataFrame]) -> None:
